@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake import session
+from chatlake import TOOL_NAME, session
 from chatlake.operators import (
     analytics,
+    archive,
     content,
     dump_archive,
     dumps,
@@ -20,11 +21,15 @@ from chatlake.operators import (
     messages,
     ordering,
     quality,
+    refresh,
     senders,
     service_events,
     staging,
+    threads,
 )
+from chatlake.plans import archive_jobs
 from chatlake.sources.tables import Tables
+from chatlake.streaming import deliveries
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -332,3 +337,146 @@ def media_sync_plan(
     t = _tables(spark, folder)
     plans = media.plan_media_paths(t.rich_messages, metadata_only)
     return media.media_sync_plan(plans, t.media_files, max_media_bytes)
+
+
+# ---- quality gate ------------------------------------------------------------
+
+
+def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Tolerant run: good rows with their line, bad rows with their rules.
+
+    Bad rows are written to a quarantine table under the run folder; good rows
+    continue to the returned result.
+    """
+    t = _tables(spark, folder)
+    split = messages.quarantine_messages(t.rich_messages)
+    root = session.run_dir(spark, "quarantine")
+    split.write.mode("overwrite").parquet(f"{root}/messages")
+    stored = spark.read.parquet(f"{root}/messages")
+    stored.filter("bad").drop("line").write.mode("overwrite").parquet(f"{root}/quarantine")
+    return stored.select("account_id", "chat_id", "source_file", "msg_pos", "id", "bad", "rules", "line")
+
+
+# ---- published archives ----------------------------------------------------------
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Good lines of readable published archives as typed rows."""
+    t = _tables(spark, folder)
+    return archive.read_archive(t.archive_lines, t.archive_manifests)
+
+
+def audit_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive lines that break the closed message contract."""
+    return archive.audit_archive_lines(_tables(spark, folder).archive_lines)
+
+
+def audit_manifests(spark: SparkSession, folder: str, tool: str = TOOL_NAME) -> DataFrame:
+    """Published manifests that break the manifest contract."""
+    return archive.audit_manifests(_tables(spark, folder).archive_manifests, tool)
+
+
+def archive_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each manifest entry agrees with its chat file's lines."""
+    t = _tables(spark, folder)
+    return archive.archive_consistency(t.archive_lines, t.archive_manifests)
+
+
+def select_new_messages(spark: SparkSession, folder: str, full: bool = False) -> DataFrame:
+    """Rich rows newer than their chat's published high-water mark."""
+    t = _tables(spark, folder)
+    return archive.select_new_messages(t.rich_messages, t.archive_manifests, full)
+
+
+def dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """New distinct lines per account not imported before."""
+    t = _tables(spark, folder)
+    return refresh.dedupe_messages(t.rich_messages, t.archive_lines)
+
+
+def edited_after_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Published messages whose newer delivery differs from the archived line."""
+    t = _tables(spark, folder)
+    return refresh.edited_after_publish(t.rich_messages, t.archive_lines, t.archive_manifests)
+
+
+def refresh_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines a refresh appends to the published archive, with their line numbers."""
+    t = _tables(spark, folder)
+    result = archive_jobs.refresh_archive(
+        spark, t.rich_messages, t.archive_lines, t.archive_manifests, session.run_dir(spark, "refresh")
+    )
+    return result.appended.select("account_id", "chat_id", "file", "line_no", "line")
+
+
+# ---- whole archive jobs --------------------------------------------------------------
+
+
+def _dump_archive(spark: SparkSession, folder: str):
+    t = _tables(spark, folder)
+    return archive_jobs.transform_archive(spark, *_dump_inputs(t), root=session.run_dir(spark, "archive"))
+
+
+def transform_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every valid dump; the published lines."""
+    return _dump_archive(spark, folder).lines
+
+
+def write_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every valid dump; one report row per chat file written."""
+    return archive_jobs.chat_file_report(_dump_archive(spark, folder))
+
+
+def write_manifests(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every valid dump; one report row per manifest written."""
+    return archive_jobs.manifest_report(_dump_archive(spark, folder))
+
+
+def transform_rich_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the rich feed per account; the published lines."""
+    t = _tables(spark, folder)
+    result = archive_jobs.transform_rich_archive(spark, t.rich_messages, session.run_dir(spark, "rich-archive"))
+    return result.lines
+
+
+def refresh_from_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay each account's dumps as successive refreshes; the published lines."""
+    lines, _ = archive_jobs.refresh_from_dumps(*_dump_inputs(_tables(spark, folder)))
+    return lines
+
+
+# ---- streaming -----------------------------------------------------------------------
+
+
+def _deliveries(folder: str) -> str:
+    return f"{folder.rstrip('/')}/rich_messages.parquet"
+
+
+def stream_chat_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-chat index kept current by a stream over the rich deliveries."""
+    session.prepare(spark)
+    return deliveries.stream_chat_stats(spark, _deliveries(folder), session.run_dir(spark, "stream-chat-stats"))
+
+
+def stream_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-account row and bad-row counts over a stream of deliveries."""
+    session.prepare(spark)
+    return deliveries.stream_audit(spark, _deliveries(folder), session.run_dir(spark, "stream-audit"))
+
+
+def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines appended to the published archive by a stream over the rich deliveries."""
+    t = _tables(spark, folder)
+    return deliveries.stream_refresh(
+        spark, _deliveries(folder), t.archive_lines, t.archive_manifests, session.run_dir(spark, "stream-refresh")
+    )
+
+
+# ---- reply threads ----------------------------------------------------------------
+
+
+def reply_thread_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Thread root and depth of every message of the rich feed."""
+    t = _tables(spark, folder)
+    session.shared_dir(spark)
+    return threads.reply_thread_roots(t.rich_messages)
