@@ -27,8 +27,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local tests, a private folder is
-    created and registered as the checkpoint folder.
+    When a local session names none, as in tests, a private folder is created
+    and registered as the checkpoint folder.  A cluster session must name a
+    shared folder: executors on other machines could not see a local one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -36,6 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         configured = tempfile.mkdtemp(prefix="chatlake-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
