@@ -135,6 +135,53 @@ def chat_index(export_files, peer_entries, chat_entries, dump_messages) -> DataF
     )
 
 
+def chat_sender_mix(export_files, peer_entries, chat_entries, dump_messages) -> DataFrame:
+    """Chat overview: size, id and date range, and where each chat's messages come from.
+
+    One row per chat of a readable dump, over its typed messages (whole-row
+    repeats counted).  Senders fall into four counts: a peer of the dump's
+    lookup, an id the lookup does not know, no sender at all, and the account
+    itself (sent out, or sent by the account's own id); the last overlaps the
+    first three.  Empty chats appear with zero counts and null dates.
+    """
+    rows = staged_with_context(export_files, peer_entries, chat_entries, dump_messages).filter("valid")
+    is_self = F.coalesce(F.col("out"), F.lit(False)) | F.coalesce(
+        F.col("sender_id") == F.col("account_id"), F.lit(False)
+    )
+
+    def count_where(cond):
+        return F.sum(F.when(cond, F.col("copies")).otherwise(F.lit(0)))
+
+    stats = rows.groupBy("source_file", "chat_pos").agg(
+        F.sum("copies").alias("message_count"),
+        F.max("id").alias("max_message_id"),
+        F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+        count_where(F.col("found")).alias("from_named"),
+        count_where(F.col("sender_id").isNotNull() & ~F.col("found")).alias("from_unresolved"),
+        count_where(F.col("sender_id").isNull()).alias("without_sender"),
+        count_where(is_self).alias("from_self"),
+    )
+    readable = readable_files(export_files).select("source_file", "account_id")
+    counts = ["message_count", "max_message_id", "from_named", "from_unresolved", "without_sender", "from_self"]
+    return (
+        chat_entries.join(readable, "source_file", "inner")
+        .join(stats, ["source_file", "chat_pos"], "left")
+        .select(
+            "source_file",
+            "account_id",
+            "chat_pos",
+            "chat_id",
+            F.col("chat_type").alias("type"),
+            chat_title(F.col("chat_id"), F.col("title")).alias("title"),
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts[:2]],
+            "min_date",
+            "max_date",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts[2:]],
+        )
+    )
+
+
 def valid_dumps(export_files, peer_entries, chat_entries, dump_messages) -> DataFrame:
     """Dumps that pass every check and are published: ``source_file, account_id``."""
     rejected = audit_dumps(export_files, peer_entries, chat_entries).select("source_file")

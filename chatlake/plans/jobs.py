@@ -156,6 +156,11 @@ def index_all_chats(spark: SparkSession, folder: str) -> DataFrame:
     return dump_archive.chat_index(*_dump_inputs(_tables(spark, folder)))
 
 
+def chat_sender_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every chat of each readable dump: size, id and date range, and counts by kind of sender."""
+    return dump_archive.chat_sender_mix(*_dump_inputs(_tables(spark, folder)))
+
+
 def build_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest body of each valid dump."""
     return dump_archive.build_manifests(*_dump_inputs(_tables(spark, folder)))
