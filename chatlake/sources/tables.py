@@ -18,6 +18,22 @@ TABLE_NAMES = (
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table stored as fewer splits than the session has cores.
+
+    A small table written as one Parquet row group is read by one task, so all
+    per-row work before the first shuffle (JSON typing, message building,
+    canonical lines) would run on one core.  Such a table is redistributed
+    round-robin over the cores; a large table has many more splits than cores
+    and is returned unchanged.  Filters and column pruning still reach the scan
+    through the redistribution.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Lazily opened input tables ``<folder>/<name>.parquet``.
 
@@ -30,7 +46,7 @@ class Tables:
         self.folder = folder.rstrip("/")
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return spread(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
 
     @cached_property
     def export_files(self) -> DataFrame:
