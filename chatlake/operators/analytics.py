@@ -166,13 +166,22 @@ def forward_source_counts(rich: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(rich: DataFrame) -> DataFrame:
-    """Message ids delivered more than once in a chat, and how many distinct versions they have."""
-    lines = messages.build(rich).select("account_id", "chat_id", "id", messages.message_line().alias("line"))
-    return (
-        lines.groupBy("account_id", "chat_id", "id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("line").alias("variants"))
-        .filter(F.col("copies") > 1)
+    """Message ids delivered more than once in a chat, and how many distinct versions they have.
+
+    Repeated ids are found first from the keys alone; only their rows are
+    rendered as canonical lines, and versions are told apart by the lines'
+    SHA-256 digests, so the shuffle carries digests instead of whole lines.
+    """
+    keys = ["account_id", "chat_id", "id"]
+    repeated = rich.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    candidates = rich.join(repeated.select(*keys), keys, "left_semi")
+    variants = (
+        messages.build(candidates)
+        .select(*keys, F.sha2(messages.message_line(), 256).alias("digest"))
+        .groupBy(*keys)
+        .agg(F.countDistinct("digest").alias("variants"))
     )
+    return repeated.join(variants, keys, "inner").select(*keys, "copies", "variants")
 
 
 def approx_distinct_senders(rich: DataFrame, relative_error: float = 0.01) -> DataFrame:
