@@ -82,7 +82,14 @@ def _unwrap_sender(sub: Column) -> tuple[Column, Column]:
 
 
 def stage(dump_messages: DataFrame) -> DataFrame:
-    """Parse and type each distinct dump message; keep violations and the repeat count."""
+    """Parse and type each distinct dump message; keep violations and the repeat count.
+
+    A table this function already produced passes through unchanged, so a job
+    can store the staged table once and hand it to every operator that reads
+    dump messages instead of parsing the JSON again for each of them.
+    """
+    if "violations" in dump_messages.columns and "raw" not in dump_messages.columns:
+        return dump_messages
     rows = dump_messages.groupBy(*DUMP_MESSAGE_KEY).agg(
         F.first("raw").alias("raw"), F.count(F.lit(1)).alias("copies")
     )
