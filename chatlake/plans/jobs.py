@@ -445,8 +445,11 @@ def transform_rich_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_from_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay each account's dumps as successive refreshes; the published lines."""
-    lines, _ = archive_jobs.refresh_from_dumps(*_dump_inputs(_tables(spark, folder)))
+    """Replay each account's dumps as successive refreshes, publishing each step's manifest; the published lines."""
+    t = _tables(spark, folder)
+    lines, _ = archive_jobs.publish_refresh_from_dumps(
+        spark, *_dump_inputs(t), root=session.run_dir(spark, "refresh-from-dumps")
+    )
     return lines
 
 
