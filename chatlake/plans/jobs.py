@@ -366,8 +366,16 @@ def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Good lines of readable published archives as typed rows."""
+    """Good lines of readable published archives as typed rows.
+
+    The lines set aside (by account, file and line number, without text) and
+    the rejected accounts (with their schema version) are written as reports
+    under the run folder.
+    """
     t = _tables(spark, folder)
+    root = session.run_dir(spark, "read-archive")
+    archive.skipped_lines(t.archive_lines, t.archive_manifests).write.parquet(f"{root}/skipped_lines")
+    archive.rejected_accounts(t.archive_manifests).write.parquet(f"{root}/rejected_accounts")
     return archive.read_archive(t.archive_lines, t.archive_manifests)
 
 
