@@ -208,3 +208,52 @@ def approx_text_length_quantiles(rich: DataFrame, accuracy: int = 10000) -> Data
         F.col("q")[0].cast("bigint").alias("p50"),
         F.col("q")[1].cast("bigint").alias("p90"),
     )
+
+
+def reaction_leaders(rich: DataFrame, k: int = 10) -> DataFrame:
+    """Per chat, the ``k`` messages with the most reactions in total (ties by smaller id), ranked from 1.
+
+    Counted over distinct deliveries of rows that pass the message audit; a
+    message delivered in several rows counts each distinct delivery's total
+    once, keeping the largest.  The top ``k`` per chat is taken in two salted
+    rounds, so a chat with very many reacted messages is never sorted in one task.
+    """
+    rows = good_rows(rich.select(*RICH_KEY, "account_id", "id", "message", "entities", "date", "reactions", "media", "action"))
+    totals = (
+        rows.select(
+            "account_id",
+            "chat_id",
+            "id",
+            F.aggregate(content.reactions(), F.lit(0).cast("bigint"), lambda acc, r: acc + r.getField("count")).alias(
+                "total"
+            ),
+        )
+        .filter(F.col("total") > 0)
+        .groupBy("account_id", "chat_id", "id")
+        .agg(F.max("total").alias("reactions"))
+        .withColumn("chat", F.struct("account_id", "chat_id"))
+    )
+    ranked = top_per_group(totals, "chat", "reactions", "id", k)
+    return ranked.select("account_id", "chat_id", F.col("rank").cast("int").alias("rank"), "id", "reactions")
+
+
+def hot_chat_report(rich: DataFrame) -> DataFrame:
+    """Per account: its message rows, chat count, and the largest chat with its share of the rows.
+
+    A chat holding a large share of an account is what bounds the one-task
+    steps of a run (one NDJSON file per chat); this report finds them ahead.
+    Ties for the largest chat go to the smaller chat id.
+    """
+    per_chat = rich.groupBy("account_id", "chat_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_chat.groupBy("account_id").agg(
+        F.sum("n").alias("messages"),
+        F.count(F.lit(1)).alias("chats"),
+        F.max(F.struct(F.col("n"), (-F.col("chat_id")).alias("neg_chat"))).alias("top"),
+    ).select(
+        "account_id",
+        "messages",
+        "chats",
+        (-F.col("top.neg_chat")).alias("largest_chat_id"),
+        F.col("top.n").alias("largest_chat_messages"),
+        (F.col("top.n") / F.col("messages")).alias("largest_share"),
+    )

@@ -277,6 +277,16 @@ def top_links(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.top_links(_tables(spark, folder).rich_messages)
 
 
+def reaction_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chat, the ten messages with the most reactions."""
+    return analytics.reaction_leaders(_tables(spark, folder).rich_messages)
+
+
+def hot_chat_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, its largest chat and that chat's share of the messages."""
+    return analytics.hot_chat_report(_tables(spark, folder).rich_messages)
+
+
 def reaction_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per chat and emoji: total count and messages reacted to."""
     return analytics.reaction_totals(_tables(spark, folder).rich_messages)
