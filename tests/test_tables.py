@@ -1,0 +1,15 @@
+"""Small single-split tables are spread over the cores; large ones are left as stored."""
+
+from chatlake.sources.tables import SPREAD_MAX_BYTES, spread
+
+
+def test_small_table_spread(spark):
+    df = spark.range(100).coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(df, 1000).rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread(df, 1000).collect()) == list(range(100))
+
+
+def test_large_table_unchanged(spark):
+    df = spark.range(100).coalesce(1)
+    assert spread(df, SPREAD_MAX_BYTES + 1) is df
