@@ -150,3 +150,98 @@ def test_top_links(spark, folder):
         want |= {(acc, i + 1, url, n) for i, (url, n) in enumerate(ranked)}
     got = {tuple(r) for r in jobs.top_links(spark, folder).collect()}
     assert got == want and want
+
+
+def test_audit_dumps(spark, folder):
+    chats = defaultdict(list)
+    for r in _rows(folder, "chat_entries"):
+        chats[r["source_file"]].append(r)
+    bad_keys = {r["source_file"] for r in _rows(folder, "peer_entries") if _py_int(r["peer_key"]) is None}
+    want = {}
+    for f in _rows(folder, "export_files"):
+        src, listed = f["source_file"], chats.get(f["source_file"], [])
+        ids = Counter(c["chat_id"] for c in listed if c["chat_id"] is not None)
+        problems = [
+            f["corrupt_record"] is not None,
+            f["account_id"] is None,
+            any(c["chat_id"] is None for c in listed),
+            any(c["chat_type"] is None for c in listed),
+            any(n > 1 for n in ids.values()),
+            src in bad_keys,
+        ]
+        if any(problems):
+            want[src] = (f["account_id"], sum(problems))
+    got = {r["source_file"]: (r["account_id"], len(r["rules"])) for r in jobs.audit_dumps(spark, folder).collect()}
+    assert got == want
+
+
+def test_scope_chats_default(spark, folder):
+    readable = {f["source_file"] for f in _rows(folder, "export_files") if f["corrupt_record"] is None}
+    want = {
+        (c["source_file"], c["chat_pos"], c["chat_id"], c["chat_type"])
+        for c in _rows(folder, "chat_entries")
+        if c["source_file"] in readable and c["chat_type"] != "channel"
+    }
+    got = {tuple(r) for r in jobs.scope_chats(spark, folder).collect()}
+    assert got == want
+
+
+def _mask(phone):
+    return "".join([c for c in (phone or "") if c.isdigit()][-4:]) or None
+
+
+def test_extract_accounts_and_directory(spark, folder):
+    files = [f for f in _rows(folder, "export_files") if f["account_id"] is not None and f["corrupt_record"] is None]
+    want = {f["source_file"]: (f["account_id"], f["username"], _mask(f["phone"])) for f in files}
+    got = {r["source_file"]: (r["account_id"], r["username"], r["phone_last4"]) for r in jobs.extract_accounts(spark, folder).collect()}
+    assert got == want
+
+    by_account = defaultdict(list)
+    for f in files:
+        by_account[f["account_id"]].append(f)
+    want_dir = {}
+    for acc, rows in by_account.items():
+        latest = max(rows, key=lambda f: (f["exported_at"], f["source_file"]))
+        times = [f["exported_at"] for f in rows]
+        want_dir[acc] = (latest["username"], _mask(latest["phone"]), len(rows), min(times), max(times))
+    got_dir = {
+        r["account_id"]: (r["username"], r["phone_last4"], r["dumps"], r["first_export"].replace(tzinfo=None), r["last_export"].replace(tzinfo=None))
+        for r in jobs.account_directory(spark, folder).collect()
+    }
+    assert got_dir == want_dir
+
+
+def test_plan_media_paths_numbering(spark, folder):
+    from chatlake.operators.media import MIME_EXTENSIONS
+    from chatlake.sources.tables import Tables
+
+    ids = {}
+    for r in Tables(spark, folder).rich_messages.select("source_file", "chat_id", "msg_pos", "account_id", "id").collect():
+        ids[(r["source_file"], r["chat_id"], r["msg_pos"])] = (r["account_id"], r["id"])
+    groups = defaultdict(list)
+    for m in jobs.media_metadata(spark, folder).collect():
+        key = (m["source_file"], m["chat_id"], m["msg_pos"])
+        acc, mid = ids[key]
+        ext = "jpg" if m["kind"] == "photo" else MIME_EXTENSIONS.get(m["mime"], "bin")
+        groups[(acc, m["chat_id"], mid)].append((m["source_file"], m["msg_pos"], ext))
+    want = set()
+    for (acc, chat, mid), items in groups.items():
+        for n, (src, pos, ext) in enumerate(sorted(items, key=lambda x: (x[0].encode("utf-8"), x[1]))):
+            suffix = f"_{n}" if n else ""
+            want.add((acc, src, chat, pos, mid, f"media/{chat}/{mid}{suffix}.{ext}"))
+    got = {tuple(r) for r in jobs.plan_media_paths(spark, folder).collect()}
+    assert got == want and want
+
+
+def test_reject_gate(spark, folder):
+    chat_ids = {(c["source_file"], c["chat_pos"]): c["chat_id"] for c in _rows(folder, "chat_entries")}
+    first = {}
+    for s in jobs.stage_messages(spark, folder).filter("NOT valid").collect():
+        key = (s["chat_pos"], s["msg_pos"])
+        if s["source_file"] not in first or key < first[s["source_file"]][0]:
+            first[s["source_file"]] = (key, s["id"])
+    want = {
+        (src, pos[0], pos[1], chat_ids.get((src, pos[0])), mid) for src, (pos, mid) in first.items()
+    }
+    got = {tuple(r) for r in jobs.reject_gate(spark, folder).collect()}
+    assert got == want
