@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlake.operators import content, media, messages, service_events
+from chatlake.operators import content, media, messages, refresh, service_events
 from chatlake.operators.content import distinct_rich
 from chatlake.operators.dump_archive import chat_file
 from chatlake.operators.ordering import RICH_KEY
@@ -257,3 +257,19 @@ def hot_chat_report(rich: DataFrame) -> DataFrame:
         F.col("top.n").alias("largest_chat_messages"),
         (F.col("top.n") / F.col("messages")).alias("largest_share"),
     )
+
+
+def archive_growth_daily(rich: DataFrame, archive_lines: DataFrame, archive_manifests: DataFrame) -> DataFrame:
+    """Per account and UTC day of the message date: lines a refresh would append, their bytes and chats.
+
+    Counts the refresh's fresh lines (above each chat's anchor, not yet in the
+    chat file, each distinct line once); bytes include one newline per line.
+    Shows where an archive grows before the refresh is run.
+    """
+    fresh = refresh.fresh_lines(rich, archive_lines, archive_manifests)
+    day = utc_day(F.get_json_object(F.col("line"), "$.date").cast("bigint"))
+    return fresh.groupBy("account_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes"),
+        F.countDistinct("chat_id").alias("chats"),
+    )

@@ -287,6 +287,12 @@ def hot_chat_report(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.hot_chat_report(_tables(spark, folder).rich_messages)
 
 
+def archive_growth_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account and UTC day, the lines, bytes and chats a refresh would append."""
+    t = _tables(spark, folder)
+    return analytics.archive_growth_daily(t.rich_messages, t.archive_lines, t.archive_manifests)
+
+
 def reaction_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per chat and emoji: total count and messages reacted to."""
     return analytics.reaction_totals(_tables(spark, folder).rich_messages)

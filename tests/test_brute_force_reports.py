@@ -142,3 +142,22 @@ def test_archive_consistency(spark, folder):
         for r in jobs.archive_consistency(spark, folder).collect()
     }
     assert got == want and want
+
+
+def test_archive_growth_daily(spark, folder):
+    from datetime import datetime, timezone
+
+    from chatlake.operators import refresh
+    from chatlake.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    groups = defaultdict(lambda: [0, 0, set()])
+    for r in refresh.appended_lines(t.rich_messages, t.archive_lines, t.archive_manifests).collect():
+        day = datetime.fromtimestamp(json.loads(r["line"])["date"], tz=timezone.utc).date()
+        g = groups[(r["account_id"], day)]
+        g[0] += 1
+        g[1] += len(r["line"].encode("utf-8")) + 1
+        g[2].add(r["chat_id"])
+    want = {k: (n, b, len(c)) for k, (n, b, c) in groups.items()}
+    got = {(r["account_id"], r["day"]): (r["lines"], r["bytes"], r["chats"]) for r in jobs.archive_growth_daily(spark, folder).collect()}
+    assert got == want and want
