@@ -372,9 +372,9 @@ def quarantine_messages(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     split = messages.quarantine_messages(t.rich_messages)
     root = session.run_dir(spark, "quarantine")
-    split.write.mode("overwrite").parquet(f"{root}/messages")
+    split.write.mode("errorifexists").parquet(f"{root}/messages")
     stored = spark.read.parquet(f"{root}/messages")
-    stored.filter("bad").drop("line").write.mode("overwrite").parquet(f"{root}/quarantine")
+    stored.filter("bad").drop("line").write.mode("errorifexists").parquet(f"{root}/quarantine")
     return stored.select("account_id", "chat_id", "source_file", "msg_pos", "id", "bad", "rules", "line")
 
 
