@@ -216,3 +216,33 @@ def test_classify_documents(spark, folder):
         for r in jobs.classify_documents(spark, folder).collect()
     }
     assert got == want and want
+
+
+def test_audit_messages_rows(spark, folder):
+    media = {
+        (m["source_file"], m["chat_id"], m["msg_pos"]): m
+        for m in jobs.media_metadata(spark, folder).collect()
+    }
+    want = {}
+    for key, r in _distinct(folder, ["account_id", "id", "date", "message", "entities", "reactions", "action"]).items():
+        text = r["message"] or ""
+        problems = r["date"] is None
+        for e in r["entities"] or []:
+            if e["tag"] in ("MessageEntityUrl", "MessageEntityTextUrl"):
+                if e["offset"] is None or e["length"] is None or _utf16_slice(text, e["offset"], e["length"]) is None:
+                    problems = True
+        for entry in ((r["reactions"] or {}).get("results") or []):
+            if entry["count"] is not None and entry["count"] < 0:
+                problems = True
+        m = media.get(key)
+        if m is not None and any(v is not None and v < 0 for v in (m["size"], m["width"], m["height"])):
+            problems = True
+        if r["action"] is not None and r["action"]["users"] is not None and None in r["action"]["users"]:
+            problems = True
+        if problems:
+            want[key] = (r["account_id"], r["id"])
+    got = {
+        (r["source_file"], r["chat_id"], r["msg_pos"]): (r["account_id"], r["id"])
+        for r in jobs.audit_messages(spark, folder).collect()
+    }
+    assert got == want and want
