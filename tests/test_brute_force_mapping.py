@@ -246,3 +246,38 @@ def test_audit_messages_rows(spark, folder):
         for r in jobs.audit_messages(spark, folder).collect()
     }
     assert got == want and want
+
+
+def test_canonical_lines_round_trip(spark, folder):
+    import json
+
+    lines = [r["line"] for r in jobs.canonical_lines(spark, folder).collect()]
+    assert lines
+    for line in lines:
+        doc = json.loads(line)
+        assert json.dumps(doc, sort_keys=True, separators=(",", ":"), ensure_ascii=False) == line
+        assert "id" in doc["from"] and doc["from"].get("username") != ""
+        assert doc.get("entities") != [] and doc.get("reactions") != []
+        if "forward" in doc:
+            assert {"date", "from_id"} <= set(doc["forward"])
+        if "media" in doc:
+            assert "path" in doc["media"] and "skipped" not in doc["media"]
+        for key in ("edit_date", "reply_to_message_id", "forward", "action", "media"):
+            assert doc.get(key, 0) is not None
+
+
+def test_transform_rich_archive_lines(spark, folder):
+    rich = _distinct(folder, ["account_id"])
+    bad_accounts = {r["account_id"] for r in jobs.audit_messages(spark, folder).collect()}
+    per_chat = defaultdict(list)
+    for r in jobs.canonical_lines(spark, folder).collect():
+        key = (r["source_file"], r["chat_id"], r["msg_pos"])
+        account = rich[key]["account_id"]
+        if account not in bad_accounts:
+            per_chat[(account, r["chat_id"])].append((r["source_file"].encode("utf-8"), r["msg_pos"], r["line"]))
+    want = set()
+    for (account, chat), items in per_chat.items():
+        for n, (_, _, line) in enumerate(sorted(items)):
+            want.add((account, chat, f"chats/{chat}.ndjson", n, line))
+    got = {tuple(r) for r in jobs.transform_rich_archive(spark, folder).collect()}
+    assert got == want
