@@ -245,3 +245,47 @@ def test_reject_gate(spark, folder):
     }
     got = {tuple(r) for r in jobs.reject_gate(spark, folder).collect()}
     assert got == want
+
+
+def _index(spark, folder):
+    built = {(b["source_file"], b["chat_pos"], b["msg_pos"]): b for b in jobs.build_dump_messages(spark, folder).collect()}
+    copies = Counter((m["source_file"], m["chat_pos"], m["msg_pos"]) for m in _rows(folder, "dump_messages", ["source_file", "chat_pos", "msg_pos"]))
+    stats = defaultdict(list)
+    for key, b in built.items():
+        stats[key[:2]].append((b["id"], b["date"], copies[key]))
+    readable = {f["source_file"] for f in _rows(folder, "export_files") if f["corrupt_record"] is None}
+    index = {}
+    for c in _rows(folder, "chat_entries"):
+        if c["source_file"] not in readable:
+            continue
+        items = stats.get((c["source_file"], c["chat_pos"]), [])
+        dates = [d for _, d, _ in items if d is not None]
+        index[(c["source_file"], c["chat_pos"])] = (
+            sum(n for _, _, n in items), max((i for i, _, _ in items), default=0),
+            min(dates) if dates else None, max(dates) if dates else None,
+        )
+    return index
+
+
+def test_index_all_chats(spark, folder):
+    got = {
+        (r["source_file"], r["chat_pos"]): (r["message_count"], r["max_message_id"], r["min_date"], r["max_date"])
+        for r in jobs.index_all_chats(spark, folder).collect()
+    }
+    assert got == _index(spark, folder)
+
+
+def test_run_totals(spark, folder):
+    from chatlake.operators import dump_archive
+    from chatlake.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    valid = {r["source_file"]: r["account_id"] for r in dump_archive.valid_dumps(t.export_files, t.peer_entries, t.chat_entries, t.dump_messages).collect()}
+    index = _index(spark, folder)
+    want = set()
+    for src, account in valid.items():
+        rows = [v for (s, _), v in index.items() if s == src]
+        want.add((src, account, len(rows), sum(v[0] for v in rows)))
+    want.add((None, None, sum(w[2] for w in want), sum(w[3] for w in want)))
+    got = {tuple(r) for r in jobs.run_totals(spark, folder).collect()}
+    assert got == want
