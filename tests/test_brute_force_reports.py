@@ -161,3 +161,33 @@ def test_archive_growth_daily(spark, folder):
     want = {k: (n, b, len(c)) for k, (n, b, c) in groups.items()}
     got = {(r["account_id"], r["day"]): (r["lines"], r["bytes"], r["chats"]) for r in jobs.archive_growth_daily(spark, folder).collect()}
     assert got == want and want
+
+
+def test_edited_after_publish(spark, folder):
+    line_of = {(a["account_id"], a["file"], a["line_no"]): a["line"] for a in _rows(folder, "archive_lines")}
+    published = defaultdict(lambda: [set(), None])
+    for r in jobs.read_archive(spark, folder).collect():
+        p = published[(r["account_id"], r["chat_id"], r["id"])]
+        p[0].add(line_of[(r["account_id"], r["file"], r["line_no"])])
+        if r["edit_date"] is not None:
+            p[1] = r["edit_date"] if p[1] is None else max(p[1], r["edit_date"])
+    bad = {(r["source_file"], r["chat_id"], r["msg_pos"]) for r in jobs.audit_messages(spark, folder).collect()}
+    rich = {}
+    for r in _rows(folder, "rich_messages", ["source_file", "chat_id", "msg_pos", "account_id", "id", "edit_date"]):
+        rich[(r["source_file"], r["chat_id"], r["msg_pos"])] = r
+    fresh = defaultdict(lambda: [False, None])
+    for c in jobs.canonical_lines(spark, folder).collect():
+        key = (c["source_file"], c["chat_id"], c["msg_pos"])
+        if key in bad:
+            continue
+        r = rich[key]
+        ident = (r["account_id"], r["chat_id"], r["id"])
+        if ident not in published:
+            continue
+        f = fresh[ident]
+        f[0] = f[0] or c["line"] not in published[ident][0]
+        if r["edit_date"] is not None:
+            f[1] = r["edit_date"] if f[1] is None else max(f[1], r["edit_date"])
+    want = {ident + (published[ident][1], new_edit) for ident, (differs, new_edit) in fresh.items() if differs}
+    got = {tuple(r) for r in jobs.edited_after_publish(spark, folder).collect()}
+    assert got == want
