@@ -289,3 +289,27 @@ def test_run_totals(spark, folder):
     want.add((None, None, sum(w[2] for w in want), sum(w[3] for w in want)))
     got = {tuple(r) for r in jobs.run_totals(spark, folder).collect()}
     assert got == want
+
+
+def test_build_manifests(spark, folder):
+    from chatlake import SCHEMA_VERSION, TOOL_NAME, TOOL_VERSION
+    from chatlake.operators import dump_archive
+    from chatlake.sources.tables import Tables
+
+    t = Tables(spark, folder)
+    valid = {r["source_file"] for r in dump_archive.valid_dumps(t.export_files, t.peer_entries, t.chat_entries, t.dump_messages).collect()}
+    accounts = {r["source_file"]: r for r in jobs.extract_accounts(spark, folder).collect()}
+    chats = defaultdict(list)
+    for r in jobs.index_all_chats(spark, folder).collect():
+        entry = {k: r[k] for k in ("file", "max_date", "max_message_id", "message_count", "min_date", "title", "type", "username")}
+        entry["id"] = r["chat_id"]
+        chats[r["source_file"]].append((r["chat_pos"], entry))
+    got = {r["source_file"]: (r["account_id"], json.loads(r["body"])) for r in jobs.build_manifests(spark, folder).collect()}
+    assert set(got) == valid
+    for src, (account_id, doc) in got.items():
+        a = accounts[src]
+        assert account_id == a["account_id"]
+        assert doc["account"] == {"id": a["account_id"], "username": a["username"], "phone_last4": a["phone_last4"]}
+        assert doc["chats"] == [e for _, e in sorted(chats[src], key=lambda pe: pe[0])]
+        assert (doc["schema_version"], doc["tool"], doc["tool_version"]) == (SCHEMA_VERSION, TOOL_NAME, TOOL_VERSION)
+        assert type(doc["generated_at"]) is int
