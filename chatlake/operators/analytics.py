@@ -79,11 +79,6 @@ def chat_activity_daily(rich: DataFrame) -> DataFrame:
     )
 
 
-def good_rows(rich: DataFrame) -> DataFrame:
-    """Distinct rich rows that pass the message audit."""
-    return rich.filter(F.size(messages.message_rules()) == 0).dropDuplicates(RICH_KEY)
-
-
 def top_per_group(counts: DataFrame, group: str, score: str, tie: str, k: int, rank: str = "rank") -> DataFrame:
     """The ``k`` rows with the highest ``score`` per ``group`` (ties by ``tie`` ascending), ranked from 1.
 
@@ -104,10 +99,23 @@ def top_per_group(counts: DataFrame, group: str, score: str, tie: str, k: int, r
     )
 
 
+def _passing_audit(rich: DataFrame) -> DataFrame:
+    """Rich rows that pass the message audit (repeats kept); evaluated before any shuffle."""
+    return rich.filter(F.size(messages.message_rules()) == 0)
+
+
 def top_links(rich: DataFrame, k: int = 10) -> DataFrame:
-    """Per account, the ``k`` URLs linked most often (visible and hidden links alike)."""
-    rows = good_rows(rich.select(*RICH_KEY, "account_id", "message", "entities", "date", "reactions", "media", "action"))
-    link_rows = rows.select("account_id", F.explode(content.links()).alias("link")).select(
+    """Per account, the ``k`` URLs linked most often (visible and hidden links alike).
+
+    Links are resolved before whole-row repeats are collapsed, so that shuffle
+    carries each message's key and links instead of the whole message.
+    """
+    rows = (
+        _passing_audit(rich)
+        .select(*RICH_KEY, "account_id", content.links().alias("links"))
+        .dropDuplicates(RICH_KEY)
+    )
+    link_rows = rows.select("account_id", F.explode("links").alias("link")).select(
         "account_id", F.col("link.url").alias("url")
     )
     counts = link_rows.filter(F.col("url") != "").groupBy("account_id", "url").agg(
@@ -218,9 +226,9 @@ def reaction_leaders(rich: DataFrame, k: int = 10) -> DataFrame:
     once, keeping the largest.  The top ``k`` per chat is taken in two salted
     rounds, so a chat with very many reacted messages is never sorted in one task.
     """
-    rows = good_rows(rich.select(*RICH_KEY, "account_id", "id", "message", "entities", "date", "reactions", "media", "action"))
-    totals = (
-        rows.select(
+    rows = (
+        _passing_audit(rich)
+        .select(
             "account_id",
             "chat_id",
             "id",
@@ -229,7 +237,10 @@ def reaction_leaders(rich: DataFrame, k: int = 10) -> DataFrame:
             ),
         )
         .filter(F.col("total") > 0)
-        .groupBy("account_id", "chat_id", "id")
+    )
+    # Repeats of a row cannot change a maximum, so no de-duplication is needed.
+    totals = (
+        rows.groupBy("account_id", "chat_id", "id")
         .agg(F.max("total").alias("reactions"))
         .withColumn("chat", F.struct("account_id", "chat_id"))
     )
