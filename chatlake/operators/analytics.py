@@ -205,8 +205,10 @@ def approx_text_length_quantiles(rich: DataFrame, accuracy: int = 10000) -> Data
     ``percentile_approx`` keeps a mergeable sketch per account whose rank error
     is at most ``1 / accuracy`` of the row count.
     """
-    rows = distinct_rich(rich, ["account_id", "message"])
-    lengths = rows.select("account_id", F.coalesce(F.char_length("message"), F.lit(0)).alias("n"))
+    lengths = (
+        rich.select(*RICH_KEY, "account_id", F.coalesce(F.char_length("message"), F.lit(0)).alias("n"))
+        .dropDuplicates(RICH_KEY)
+    )
     return lengths.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("n", [0.5, 0.9], accuracy).alias("q"),

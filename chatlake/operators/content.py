@@ -107,9 +107,13 @@ def distinct_rich(rich: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def resolve_links(rich: DataFrame) -> DataFrame:
-    """One row per link entity of each distinct message, in array order."""
-    rows = distinct_rich(rich, ["message", "entities"])
-    return rows.select(*RICH_KEY, F.posexplode(links()).alias("link_pos", "link")).select(
+    """One row per link entity of each distinct message, in array order.
+
+    Links are resolved before whole-row repeats are collapsed, so the shuffle
+    carries each message's links, not its text.
+    """
+    rows = rich.select(*RICH_KEY, links().alias("links")).dropDuplicates(RICH_KEY)
+    return rows.select(*RICH_KEY, F.posexplode("links").alias("link_pos", "link")).select(
         *RICH_KEY, "link_pos", "link.type", "link.url"
     )
 
