@@ -281,3 +281,18 @@ def test_transform_rich_archive_lines(spark, folder):
             want.add((account, chat, f"chats/{chat}.ndjson", n, line))
     got = {tuple(r) for r in jobs.transform_rich_archive(spark, folder).collect()}
     assert got == want
+
+
+def test_quarantine_messages(spark, folder):
+    audited = {(r["source_file"], r["chat_id"], r["msg_pos"]): len(r["rules"]) for r in jobs.audit_messages(spark, folder).collect()}
+    lines = {(r["source_file"], r["chat_id"], r["msg_pos"]): r["line"] for r in jobs.canonical_lines(spark, folder).collect()}
+    total = pq.read_metadata(f"{folder}/rich_messages.parquet").num_rows
+    got = jobs.quarantine_messages(spark, folder).collect()
+    assert len(got) == total
+    for r in got:
+        key = (r["source_file"], r["chat_id"], r["msg_pos"])
+        assert r["bad"] == (key in audited)
+        if r["bad"]:
+            assert r["line"] is None and len(r["rules"]) == audited[key]
+        else:
+            assert r["rules"] == [] and r["line"] == lines[key]
