@@ -191,3 +191,26 @@ def test_edited_after_publish(spark, folder):
     want = {ident + (published[ident][1], new_edit) for ident, (differs, new_edit) in fresh.items() if differs}
     got = {tuple(r) for r in jobs.edited_after_publish(spark, folder).collect()}
     assert got == want
+
+
+def test_read_archive_reports(spark, folder):
+    from chatlake import session
+
+    from pathlib import Path
+
+    root = session.shared_dir(spark).removeprefix("file:")
+    before = {p.name for p in Path(root).glob("read-archive-*")}
+    jobs.read_archive(spark, folder)
+    (run,) = [p for p in Path(root).glob("read-archive-*") if p.name not in before]
+    rejected = {r["account_id"] for r in spark.read.parquet(str(run / "rejected_accounts")).collect()}
+    want = set()
+    for m in _rows(folder, "archive_manifests"):
+        try:
+            doc = json.loads(m["body"])
+        except ValueError:
+            doc = None
+        if not isinstance(doc, dict) or type(doc.get("schema_version")) is not int or doc["schema_version"] != 1:
+            want.add(m["account_id"])
+    assert rejected == want
+    skipped = spark.read.parquet(str(run / "skipped_lines"))
+    assert "line" not in skipped.columns
