@@ -7,8 +7,9 @@ whole signature.
 
 Documents with equal sets are one node.  In each bucket of a band, every node
 is compared with the bucket's hub, the node that shares most buckets; groups of
-copies are settled that way with one comparison per member.  Only nodes that
-stay apart from their hub's component are compared with the other members.
+copies are settled that way with one comparison per member.  Where a bucket
+still holds several components, an exact search by rare shingles looks for
+links between them.
 """
 
 from __future__ import annotations
@@ -140,6 +141,29 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(overlaps, "a binary, b binary, common long, total long")
 
 
+def rare_matches(sets: DataFrame, percent: int) -> DataFrame:
+    """All (a, b) pairs of different groups that can still reach the similarity, from (node, group, shingles).
+
+    Two sets as similar as that miss few of each other's members, so they share
+    one of the first few in any common order.  Rarest first, the members that
+    set a text apart from its near copies come to the front, and groups of many
+    half-similar texts give few pairs.
+    """
+    members = sets.select("node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    spread = members.groupBy("shingle").agg(F.count("*").alias("texts"))
+    rarest = F.array_sort(F.collect_list(F.struct("texts", "shingle")))
+    front = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    ordered = members.join(spread, "shingle").groupBy("node", "group", "n").agg(rarest.alias("rarest"))
+    fronts = ordered.select("node", "group", "n", F.posexplode(F.slice("rarest", 1, front)).alias("place", "one")).where("one.texts > 1")
+    left, right = (
+        fronts.select(F.col("one.shingle").alias("shingle"), *(F.col(c).alias(f"{c}_{k}") for c in ("node", "group", "n", "place"))) for k in "ab"
+    )
+    needed = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent))
+    within = (F.col("place_a") <= F.col("n_a") - needed) & (F.col("place_b") <= F.col("n_b") - needed)
+    pairs = left.join(right, "shingle").where((F.col("node_a") > F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & within)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
 def near_duplicates(
     documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", percent: int = 85
 ) -> DataFrame:
@@ -154,16 +178,15 @@ def near_duplicates(
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     described = stored(texts.mapInArrow(describe, f"id {kind}, n_shingles long, node binary, bands array<long>"), "signatures")
     nodes = described.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("least"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")
+        F.min("id").alias("least"), F.any_value("bands").alias("bands")
     )
-    slots = nodes.select("node", "n", F.posexplode("bands").alias("band", "key"))
+    slots = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     shared = slots.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(slots.join(shared, ["band", "key"]), "buckets")
     weight = members.groupBy("node").agg(F.sum("members").alias("weight"))
-    hubs = members.join(weight, "node").groupBy("band", "key").agg(F.max(F.struct("weight", "node", "n")).alias("hub"))
-    met = stored(members.join(hubs.select("band", "key", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")), ["band", "key"]), "hubs")
+    hubs = members.join(weight, "node").groupBy("band", "key").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    met = stored(members.join(hubs.select("band", "key", F.col("hub.node").alias("hub")), ["band", "key"]), "hubs")
 
-    alike = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)  # sets of too different sizes can't be linked
     involved = nodes.select("node", "least").join(weight.select("node"), "node", "left_semi")
     rows = involved.join(texts, involved.least == texts.id).select("node", "text")
     sets = stored(rows.mapInArrow(full_sets, "node binary, shingles array<long>").dropDuplicates(["node"]), "sets")
@@ -172,28 +195,15 @@ def near_duplicates(
     groups = components(links)
 
     group_of = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
-    near = to_hub.select(F.col("a").alias("hub"), F.col("b").alias("node"), (1 - F.col("common") / F.col("total")).alias("far"))
-    placed = (
+    placed = stored(
         met.join(group_of("node", "group"), "node", "left")
         .join(group_of("hub", "hub_group"), "hub", "left")
-        .join(near, ["hub", "node"], "left")
-        .select(
-            "band", "key", "node", "hub", "n", F.coalesce("group", "node").alias("group"),
-            F.coalesce("hub_group", "hub").alias("hub_group"), F.coalesce("far", F.lit(0.0)).alias("far"),
-        )
-    )
-    placed = stored(placed, "placed")
-    apart = placed.where("group != hub_group")
-    one = apart.select("band", "key", *(F.col(c).alias(f"{c}_1") for c in ("node", "n", "group", "far", "hub")))
-    two = placed.join(apart.select("band", "key").distinct(), ["band", "key"], "left_semi")
-    slack = 1 - percent / 100 + 1e-9  # 1 - similarity obeys the triangle inequality
-    rest = (
-        one.join(two, ["band", "key"])
-        .where((F.col("group_1") != F.col("group")) & (F.col("node") != F.col("hub_1")))
-        .where(alike(F.col("n_1"), F.col("n")) & (F.abs(F.col("far_1") - F.col("far")) <= slack))
-        .select(F.greatest("node_1", "node").alias("a"), F.least("node_1", "node").alias("b"))
-        .distinct()
+        .select("band", "key", "node", F.coalesce("group", "node").alias("group"), F.coalesce("hub_group", "hub").alias("hub_group")),
+        "placed",
     )
+    apart = placed.where("group != hub_group").select("band", "key").distinct()
+    loose = placed.join(apart, ["band", "key"], "left_semi").select("node", "group").distinct()
+    rest = rare_matches(loose.join(sets, "node"), percent)
     more = stored(compare(rest, sets).where(F.col("common") * 100 >= F.col("total") * percent).select("a", "b"), "rest")
     if not more.isEmpty():
         groups = components(links.union(more))
