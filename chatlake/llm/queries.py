@@ -11,6 +11,7 @@ from chatlake.llm.decontamination import find_passages
 from chatlake.llm.encoding import encode_and_check
 from chatlake.llm.html_text import extract_text
 from chatlake.llm.language_id import labelled_sample, predict, train
+from chatlake.llm.language_model import learn, score_texts
 from chatlake.llm.near_duplicates import near_duplicates
 from chatlake.llm.pieces import Pieces
 from chatlake.llm.repeats import cut_repeats
@@ -43,6 +44,16 @@ def remainder(divisor: int):
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model of the corpus; every seventh fold is held out."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(remainder(7) == 2, F.lit(False))
+    scored = score_texts(documents, learn(documents.where(~held_out)))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every 20th vector."""
     return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
