@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.llm.hashing import prefix_hash, span_hash, text_blocks
+from chatlake.llm.storage import stored
 
 LENGTH = 100
 GRAM = 32
@@ -266,13 +267,13 @@ def cut_repeats(documents: DataFrame, *, id_column: str = "doc_id", text_column:
 
     found = texts.select("mark", "text").mapInArrow(list_anchors, "gram long, mark binary, place int")
     shared = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    places = found.join(shared, "gram").groupBy("mark").agg(F.collect_set("place").alias("places"))
+    places = stored(found.join(shared, "gram").groupBy("mark").agg(F.collect_set("place").alias("places")), "places")
     pieces = texts.join(places, "mark").select("mark", "own", "text", "places").mapInArrow(
         cut_pieces, f"gram long, piece binary, own {kind}, mark binary, start int"
     )
     ordered = pieces.repartition("gram").sortWithinPartitions("gram", "piece", "own", "start")
     repeats = ordered.mapInArrow(repeats_of, "mark binary, start int, length int, first boolean")
-    spans = repeats.where("not first").groupBy("mark").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    spans = stored(repeats.where("not first").groupBy("mark").agg(F.collect_set(F.struct("start", "length")).alias("spans")), "spans")
     span = "array<struct<start:long,length:long>>"
     cut = texts.join(spans, "mark", "left").select("mark", "text", "spans").mapInArrow(cut_text, f"mark binary, removed {span}, kept binary")
 
