@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatlake.llm.hashing import prefix_hash, span_hash, text_blocks
 from chatlake.llm.storage import stored
@@ -157,7 +158,7 @@ def repeats_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     the piece in the suffix array of its gram.
     """
     held: list[pa.RecordBatch] = []
-    last_piece = None  # (gram, piece) at the end of the batch before
+    last_piece = last_spot = None  # (gram, piece) and (mark, start) at the end of the batch before
 
     def search() -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(held).combine_chunks()
@@ -194,6 +195,15 @@ def repeats_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     waiting = 0
     for batch in batches:
+        if not batch.num_rows:
+            continue
+        # A row that is there twice is one occurrence.
+        _, piece, _, mark, start = batch.columns
+        twice = np.zeros(batch.num_rows, dtype=bool)
+        twice[0] = last_spot == (mark[0].as_py(), start[0].as_py())
+        twice[1:] = pc.and_(pc.equal(mark[1:], mark[:-1]), pc.equal(start[1:], start[:-1])).to_numpy(zero_copy_only=False)
+        last_spot = (mark[-1].as_py(), start[-1].as_py())
+        batch = batch.filter(pa.array(~twice))
         n = batch.num_rows
         if not n:
             continue
@@ -226,10 +236,10 @@ def repeats_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cut_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(mark, text, spans) rows to (mark, removed, kept): merged spans and the bytes outside them."""
+    """(rest, n_bytes, text, spans) rows to (rest, n_bytes, removed, kept): merged spans and the bytes outside them."""
     for batch in batches:
         removed, kept = [], []
-        for text, spans in zip(batch.column(1), batch.column(2)):
+        for text, spans in zip(batch.column(2), batch.column(3)):
             text, merged, parts, done = text.as_py() or b"", [], [], 0
             for start, length in sorted((s["start"], s["length"]) for s in spans.as_py() or ()):
                 if merged and start <= merged[-1][1]:
@@ -242,8 +252,8 @@ def cut_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             removed.append([{"start": a, "length": b - a} for a, b in merged])
             kept.append(b"".join([*parts, text[done:]]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))), pa.array(kept, pa.binary())],
-            names=["mark", "removed", "kept"],
+            [*batch.columns[:2], pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))), pa.array(kept, pa.binary())],
+            names=["rest", "n_bytes", "removed", "kept"],
         )
 
 
@@ -263,26 +273,25 @@ def cut_repeats(documents: DataFrame, *, id_column: str = "doc_id", text_column:
     rows = documents.select(F.col(id_column).alias("id"), F.struct(*rest).alias("rest"), text.alias("text")).withColumn("mark", F.unhex(F.md5("text")))
     # Equal texts are one text, owned by the smallest id; its copies are repeats from end to end.
     owners = rows.groupBy("mark").agg(F.min(F.struct("id")).alias("own"))
-    texts = rows.join(owners, "mark").where(F.struct("id").eqNullSafe(F.col("own"))).select("mark", F.col("id").alias("own"), "text")
 
-    found = texts.select("mark", "text").mapInArrow(list_anchors, "gram long, mark binary, place int")
-    shared = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    found = rows.select("mark", "text").mapInArrow(list_anchors, "gram long, mark binary, place int")
+    spot = F.xxhash64("mark", "place")  # the same one in copies of a text
+    shared = found.groupBy("gram").agg(F.min(spot).alias("least"), F.max(spot).alias("most")).where("least != most").select("gram")
     places = stored(found.join(shared, "gram").groupBy("mark").agg(F.collect_set("place").alias("places")), "places")
-    pieces = texts.join(places, "mark").select("mark", "own", "text", "places").mapInArrow(
+    owned = rows.select("mark", "id", "text").join(places.join(owners, "mark"), "mark").where(F.struct("id").eqNullSafe(F.col("own")))
+    pieces = owned.select("mark", F.col("id").alias("own"), "text", "places").mapInArrow(
         cut_pieces, f"gram long, piece binary, own {kind}, mark binary, start int"
     )
     ordered = pieces.repartition("gram").sortWithinPartitions("gram", "piece", "own", "start")
     repeats = ordered.mapInArrow(repeats_of, "mark binary, start int, length int, first boolean")
     spans = stored(repeats.where("not first").groupBy("mark").agg(F.collect_set(F.struct("start", "length")).alias("spans")), "spans")
-    span = "array<struct<start:long,length:long>>"
-    cut = texts.join(spans, "mark", "left").select("mark", "text", "spans").mapInArrow(cut_text, f"mark binary, removed {span}, kept binary")
 
-    light = rows.select("id", "rest", "mark", F.octet_length("text").cast("long").alias("n_bytes")).join(owners, "mark")
-    copy = ~F.struct("id").eqNullSafe(F.col("own")) & (F.col("n_bytes") >= LENGTH)
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("length")))
-    return light.join(cut.dropDuplicates(["mark"]), "mark").select(
-        "rest.*",
-        "n_bytes",
-        F.when(copy, whole).otherwise(F.col("removed")).alias("removed"),
-        F.when(copy, F.lit(b"")).otherwise(F.col("kept")).alias("kept"),
-    )
+    size = F.octet_length("text")
+    copy = ~F.struct("id").eqNullSafe(F.col("own")) & (size >= LENGTH)
+    whole = F.array(F.struct(F.lit(0).alias("start"), size.alias("length")))
+    marked = rows.join(owners.join(spans, "mark", "left"), "mark")
+    marked = marked.select("rest", size.cast("long").alias("n_bytes"), "text", F.when(copy, whole).otherwise(F.col("spans")).alias("spans"))
+    span = "array<struct<start:long,length:long>>"
+    held = marked.schema["rest"].dataType
+    schema = StructType().add("rest", held).add("n_bytes", "long").add("removed", StructType.fromDDL(f"x {span}")["x"].dataType).add("kept", "binary")
+    return marked.mapInArrow(cut_text, schema).select("rest.*", "n_bytes", "removed", "kept")
