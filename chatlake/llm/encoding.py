@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from chatlake.llm.pieces import MARK, Pieces, Remembered
+from chatlake.llm.pieces import MARK, Pieces
 
 
 def encode(documents: DataFrame, pieces: Pieces, *, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
@@ -23,7 +23,7 @@ def encode(documents: DataFrame, pieces: Pieces, *, text_column: str = "text", i
     at = kept.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Remembered(pieces.encode_word)
+        known = pieces.codes
         for batch in batches:
             encoded = [b"".join(map(known.__getitem__, pieces.words(v.as_py() or ""))) for v in batch.column(at)]
             offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)

@@ -14,18 +14,20 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import ahocorasick
-import numpy as np
 import sentencepiece
 
 MARK = "▁"
 STEPS = 64  # scores are whole multiples of 1/64, so sums are exact and ties are real ties
 UNKNOWN_PENALTY = 10 * STEPS
-REMEMBERED_WORDS = 250_000
+NEVER = -(1 << 62)
+REMEMBERED_WORDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Pieces:
         return cls(Path(path).read_bytes())
 
     def __reduce__(self):
-        return Pieces, (self.model,)
+        return shared_pieces, (self.model,)
 
     @cached_property
     def processor(self) -> sentencepiece.SentencePieceProcessor:
@@ -79,6 +81,11 @@ class Pieces:
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def characters(self) -> frozenset[str]:
+        """Characters that are pieces themselves."""
+        return frozenset(piece for piece in self.scores if len(piece) == 1)
+
     @cached_property
     def word_pattern(self) -> re.Pattern:
         """Marks with what follows them up to the next mark; a line feed stands alone if no piece holds one."""
@@ -86,65 +93,96 @@ class Pieces:
             return re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
         return re.compile(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+")
 
+    @cached_property
+    def counts(self) -> Remembered:
+        """Word -> number of pieces."""
+        return Remembered(self.count_word)
+
+    @cached_property
+    def codes(self) -> Remembered:
+        """Word -> packed piece ids."""
+        return Remembered(self.encode_word)
+
     def words(self, text: str) -> list[str]:
         """The text in the tokenizer's normal form, cut where no piece can reach across."""
         return self.word_pattern.findall(self.processor.normalize(text)) if text else []
 
-    def ends(self, word: str) -> list[list[tuple[int, int, int]]]:
-        """For each end position, (length, score, id) of the pieces that end there, longest first."""
-        found: list[list[tuple[int, int, int]]] = [[] for _ in word]
-        for end, piece in self.automaton.iter(word):
-            found[end].append(piece)
-        for end, pieces in enumerate(found):
-            pieces.sort(reverse=True)
-            if not pieces or pieces[-1][0] > 1:  # no piece for this character alone
-                pieces.append((1, self.unknown_score, -1))
-        return found
+    def last_pieces(self, word: str) -> list[tuple[int, int, int]]:
+        """(length, score, id) of the last piece in the best segmentation up to each end position.
+
+        The automaton follows the output links of each position from the
+        longest piece to the shortest, so a later piece must be better to win.
+        A character that is no piece can also stand alone, as unknown (id -1).
+        """
+        best, back = [0] + [NEVER] * len(word), [None] * len(word)
+        found = self.automaton.iter(word)
+        if not self.characters.issuperset(word):
+            found = self.with_unknown(word, found)
+        for end, piece in found:
+            total = best[end + 1 - piece[0]] + piece[1]
+            if total > best[end + 1]:
+                best[end + 1] = total
+                back[end] = piece
+        return back
+
+    def with_unknown(self, word: str, found: Iterable) -> Iterator[tuple[int, tuple[int, int, int]]]:
+        """The pieces found, and after those of each position the unknown character that ends there."""
+        done = 0
+        for end, piece in found:
+            for at in range(done, end):
+                if word[at] not in self.characters:
+                    yield at, (1, self.unknown_score, -1)
+            done = max(done, end)
+            yield end, piece
+        for at in range(done, len(word)):
+            if word[at] not in self.characters:
+                yield at, (1, self.unknown_score, -1)
 
     def count_word(self, word: str) -> int:
-        """Number of pieces of the best segmentation; only scores and counts are carried along."""
-        best, count = [0], [0]
-        for end, pieces in enumerate(self.ends(word)):
-            top = None
-            for length, score, i in pieces:
-                start = end + 1 - length
-                total = best[start] + score
-                if top is None or total > top:
-                    top, n = total, count[start] + (1 if i >= 0 else len(word[end].encode()))
-            best.append(top)
-            count.append(n)
-        return count[-1]
+        """Number of pieces of the best segmentation; an unknown character counts as its bytes."""
+        counts = [0]
+        for end, (length, _, i) in enumerate(self.last_pieces(word)):
+            counts.append(counts[end + 1 - length] + (1 if i >= 0 else len(word[end].encode())))
+        return counts[-1]
 
     def encode_word(self, word: str) -> bytes:
-        """Ids of the best segmentation as 32-bit integers; a character without a piece becomes its bytes."""
-        best, back = [0], []
-        for end, pieces in enumerate(self.ends(word)):
-            top = None
-            for length, score, i in pieces:
-                total = best[end + 1 - length] + score
-                if top is None or total > top:
-                    top, step = total, (length, i)
-            best.append(top)
-            back.append(step)
-        ids, end = [], len(word)
+        """Ids of the best segmentation as 32-bit integers; an unknown character becomes its bytes."""
+        back, found, end = self.last_pieces(word), [], len(word)
         while end:
-            length, i = back[end - 1]
-            ids.extend([i] if i >= 0 else [self.byte_ids[b] for b in reversed(word[end - 1].encode())])
+            length, _, i = back[end - 1]
+            if i >= 0:
+                found.append(i)
+            else:
+                found.extend(self.byte_ids[b] for b in reversed(word[end - 1].encode()))
             end -= length
-        return np.array(ids[::-1], dtype=np.int32).tobytes()
+        found.reverse()
+        return array("i", found).tobytes()
 
 
 class Remembered(dict):
-    """Results of a function by word; forgets everything when it holds ``most`` words."""
+    """Results of a function by word.
+
+    When it holds ``most`` words they become the older generation, from which
+    the words that come again are taken back.
+    """
 
     def __init__(self, function, most: int = REMEMBERED_WORDS):
         super().__init__()
-        self.function, self.most = function, most
+        self.function, self.most, self.older = function, most, {}
 
     def __missing__(self, word):
-        result = self.function(word)
+        result = self.older.get(word)
+        if result is None:
+            result = self.function(word)
         if len(self) >= self.most:
+            self.older = dict(self)
             self.clear()
         if len(word) <= 64:
             self[word] = result
         return result
+
+
+@lru_cache(maxsize=2)
+def shared_pieces(model: bytes) -> Pieces:
+    """One object for all tasks of a worker, so that its tables and remembered words serve them all."""
+    return Pieces(model)

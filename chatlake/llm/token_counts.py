@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.pieces import Pieces, Remembered
+from chatlake.llm.pieces import Pieces
 
 
 def count_tokens(documents: DataFrame, pieces: Pieces, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -21,7 +21,7 @@ def count_tokens(documents: DataFrame, pieces: Pieces, *, id_column: str = "doc_
     kind = documents.schema[id_column].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Remembered(pieces.count_word)
+        known = pieces.counts
         for batch in batches:
             tokens, chars = [], []
             for value in batch.column(1):
