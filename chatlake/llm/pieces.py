@@ -21,13 +21,14 @@ from functools import cached_property, lru_cache
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import sentencepiece
 
 MARK = "▁"
 STEPS = 64  # scores are whole multiples of 1/64, so sums are exact and ties are real ties
 UNKNOWN_PENALTY = 10 * STEPS
 NEVER = -(1 << 62)
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,14 @@ class Pieces:
     def byte_ids(self) -> list[int]:
         return [self.processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
 
+    @cached_property
+    def spelled(self) -> np.ndarray:
+        """The bytes of each piece id."""
+        spelled = np.array([self.processor.id_to_piece(i).encode() for i in range(self.processor.get_piece_size())], dtype=object)
+        for byte, i in enumerate(self.byte_ids):
+            spelled[i] = bytes([byte])
+        return spelled
+
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
