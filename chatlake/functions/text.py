@@ -109,12 +109,11 @@ def utf16_span_problem(text: Column, offset: Column, length: Column) -> Column:
     surrogate, would split a character.
     """
     enc = F.encode(text, "UTF-16LE")
-    units = (F.octet_length(enc) / 2).cast("long")
-    end = F.least(offset + length, units)
-    first_hex = F.hex(F.substring(enc, offset * 2 + 1, 2))
+    start, end = _clipped_span(enc, offset, length)
+    first_hex = F.hex(F.substring(enc, start * 2 + 1, 2))
     last_hex = F.hex(F.substring(enc, end * 2 - 1, 2))
-    starts_inside = (offset < units) & (end > offset) & first_hex.rlike("^..D[C-F]$")
-    ends_inside = (end > offset) & last_hex.rlike("^..D[89AB]$")
+    starts_inside = (end > start) & first_hex.rlike("^..D[C-F]$")
+    ends_inside = (end > start) & last_hex.rlike("^..D[89AB]$")
     return (
         F.when(offset.isNull() | length.isNull(), F.lit("missing"))
         .when((offset < 0) | (length < 0), F.lit("negative"))
@@ -122,6 +121,13 @@ def utf16_span_problem(text: Column, offset: Column, length: Column) -> Column:
     )
 
 
+def _clipped_span(enc: Column, offset: Column, length: Column) -> tuple[Column, Column]:
+    """First unit and end of a span within the encoded text; any 32-bit offset and length will do."""
+    units = F.floor(F.octet_length(enc) / 2).cast("long")
+    start, end = offset.cast("long"), offset.cast("long") + length.cast("long")
+    return F.least(start, units).cast("int"), F.least(end, units).cast("int")
+
+
 def utf16_slice(text: Column, offset: Column, length: Column) -> Column:
     """The substring covering ``length`` UTF-16 units from ``offset``, clipped at the end.
 
@@ -129,10 +135,26 @@ def utf16_slice(text: Column, offset: Column, length: Column) -> Column:
     decoder away from split surrogates.
     """
     enc = F.encode(text, "UTF-16LE")
-    piece = F.substring(enc, offset * 2 + 1, length * 2)
+    start, end = _clipped_span(enc, offset, length)
+    piece = F.substring(enc, start * 2 + 1, (end - start) * 2)
     return F.when(utf16_span_problem(text, offset, length).isNull(), F.decode(piece, "UTF-16LE"))
 
 
+def whole_json(text: Column) -> Column:
+    """The one JSON value that the whole text is, or null.
+
+    Spark's parser stops after the first value, so the text is parsed inside an
+    array and inside an object: anything after the value, such as a second
+    object, breaks one of them or gives it a second member.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = (F.size(F.try_variant_get(array, "$", "array<variant>")) == 1) & (
+        F.size(F.map_keys(F.try_variant_get(member, "$", "map<string,variant>"))) == 1
+    )
+    return F.when(alone, F.try_variant_get(array, "$[0]", "variant"))
+
+
 def snake_case(col: Column) -> Column:
     """``CamelCase`` to ``camel_case``: '_' before every capital but a leading one, lower-cased."""
     return F.lower(F.regexp_replace(col, "(?<!^)(?=[A-Z])", "_"))

@@ -23,8 +23,8 @@ from chatlake.operators.staging import stage
 
 
 def chat_file(chat_id) -> F.Column:
-    """Relative path of a chat's file in the archive."""
-    return F.format_string("chats/%d.ndjson", chat_id)
+    """Relative path of a chat's file in the archive; null without a chat id."""
+    return F.when(chat_id.isNotNull(), F.format_string("chats/%d.ndjson", chat_id))
 
 
 def staged_with_context(export_files, peer_entries, chat_entries, dump_messages) -> DataFrame:

@@ -70,29 +70,20 @@ def number_in_order(
 
 
 def _expand(numbered: DataFrame, out: str) -> DataFrame:
-    """Repeat each row ``__copies`` times with numbers ``__first, __first + 1, ...``."""
-    small = numbered.filter(F.col("__copies") <= EXPAND_CHUNK).withColumn(
-        "__k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__copies") - 1))
-    )
-    big = (
-        numbered.filter(F.col("__copies") > EXPAND_CHUNK)
-        .withColumn(
-            "__chunk",
-            F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__copies") - 1) / EXPAND_CHUNK).cast("long"))),
-        )
-        .repartition(F.col("__first"), F.col("__chunk"))
-        .withColumn(
-            "__k",
-            F.explode(
-                F.sequence(
-                    F.col("__chunk") * EXPAND_CHUNK,
-                    F.least(F.col("__chunk") * EXPAND_CHUNK + EXPAND_CHUNK, F.col("__copies")) - 1,
-                )
-            ),
-        )
-        .drop("__chunk")
+    """Repeat each row ``__copies`` times with numbers ``__first, __first + 1, ...``.
+
+    Each row is cut into runs of ``EXPAND_CHUNK`` copies first, so no array of
+    numbers is longer than that.
+    """
+    last = F.col("__copies") - 1
+    runs = F.sequence(F.lit(0).cast("long"), last, F.lit(EXPAND_CHUNK).cast("long"))
+    numbers = F.sequence(F.col("__run"), F.least(F.col("__run") + (EXPAND_CHUNK - 1), last))
+    return (
+        numbered.withColumn("__run", F.explode(runs))
+        .withColumn("__k", F.explode(numbers))
+        .withColumn(out, F.col("__first") + F.col("__k"))
+        .drop("__run", "__k")
     )
-    return small.unionByName(big).withColumn(out, F.col("__first") + F.col("__k")).drop("__k")
 
 
 def running_max_before(

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.functions.text import parse_int_text
+from chatlake.functions.text import parse_int_text, whole_json
 from chatlake.operators.dumps import DUMP_MESSAGE_KEY
 
 
@@ -76,7 +76,12 @@ def _unwrap_sender(sub: Column) -> tuple[Column, Column]:
     value = F.when(kind.startswith("OBJECT"), wrapped).when(_present(sub), json_integer(sub))
     too_big = F.exists(
         F.array(sub, _field(sub, "user_id"), _field(sub, "channel_id"), _field(sub, "chat_id")),
-        lambda x: F.coalesce(_kind(x).rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit(False)),
+        lambda x: F.coalesce(
+            _kind(x).rlike(r"^DECIMAL\([0-9]+,0\)$")
+            # Integers of more than 38 digits are read as floating-point numbers.
+            | ((_kind(x) == "DOUBLE") & (F.abs(F.try_variant_get(x, "$", "double")) >= 1e38)),
+            F.lit(False),
+        ),
     )
     return value, too_big
 
@@ -93,7 +98,7 @@ def stage(dump_messages: DataFrame) -> DataFrame:
     rows = dump_messages.groupBy(*DUMP_MESSAGE_KEY).agg(
         F.first("raw").alias("raw"), F.count(F.lit(1)).alias("copies")
     )
-    v = F.try_parse_json(F.col("raw"))
+    v = whole_json(F.col("raw"))
     parsed = rows.select(*DUMP_MESSAGE_KEY, "copies", v.alias("v"))
     is_object = F.coalesce(_kind(F.col("v")).startswith("OBJECT"), F.lit(False))
 

@@ -18,36 +18,6 @@ TABLE_NAMES = (
 )
 
 
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``, from one file-system metadata call."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hadoop_path).getLength())
-
-
-def spread(df: DataFrame, size_bytes: int | None = None) -> DataFrame:
-    """Spread a small table stored as fewer splits than the session has cores.
-
-    A small table written as one Parquet row group is read by one task, so all
-    per-row work before the first shuffle (JSON typing, message building,
-    canonical lines) would run on one core.  Such a table is redistributed
-    round-robin over the cores.  Only tables under ``SPREAD_MAX_BYTES`` are
-    spread, so the extra shuffle stays cheap whatever the cluster size; a large
-    table has many splits of its own and is returned unchanged.  Filters and
-    column pruning still reach the scan through the redistribution.
-    """
-    if size_bytes is not None and size_bytes > SPREAD_MAX_BYTES:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Tables:
     """Lazily opened input tables ``<folder>/<name>.parquet``.
 
@@ -61,7 +31,7 @@ class Tables:
 
     def load(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}.parquet"
-        return spread(self.spark.read.parquet(path), stored_bytes(self.spark, path))
+        return self.spark.read.parquet(path)
 
     @cached_property
     def export_files(self) -> DataFrame:

@@ -28,6 +28,11 @@ CASES = [
     ('{"id": 1, "date": 2, "from_id": 99999999999999999999}', dict(valid=False)),
     ('{"id": 1, "date": 2, "text": "a', dict(id=None, valid=False)),
     ('[1, 2]', dict(id=None, valid=False)),
+    ('{"id": 1, "date": 2} junk', dict(id=None, valid=False)),
+    ('{"id": 1, "date": 2}{"id": 2, "date": 3}', dict(id=None, valid=False)),
+    ('{"id": 1, "date": 2}, {"id": 2, "date": 3}', dict(id=None, valid=False)),
+    ('{"id": 1, "date": 2}, "w": 3', dict(id=None, valid=False)),
+    ('{"id": 1, "date": 2, "from_id": ' + "9" * 44 + "}", dict(valid=False)),
     ('{"id": 1, "id": 2, "date": 3}', dict(id=2, valid=True)),
 ]
 
