@@ -109,10 +109,12 @@ def utf16_span_problem(text: Column, offset: Column, length: Column) -> Column:
     surrogate, would split a character.
     """
     enc = F.encode(text, "UTF-16LE")
-    start, end = _clipped_span(enc, offset, length)
+    units = (F.octet_length(enc) / 2).cast("long")
+    start, size = _in_reach(offset), _in_reach(length)
+    end = F.least(start + size, units)
     first_hex = F.hex(F.substring(enc, start * 2 + 1, 2))
     last_hex = F.hex(F.substring(enc, end * 2 - 1, 2))
-    starts_inside = (end > start) & first_hex.rlike("^..D[C-F]$")
+    starts_inside = (start < units) & (end > start) & first_hex.rlike("^..D[C-F]$")
     ends_inside = (end > start) & last_hex.rlike("^..D[89AB]$")
     return (
         F.when(offset.isNull() | length.isNull(), F.lit("missing"))
@@ -121,11 +123,9 @@ def utf16_span_problem(text: Column, offset: Column, length: Column) -> Column:
     )
 
 
-def _clipped_span(enc: Column, offset: Column, length: Column) -> tuple[Column, Column]:
-    """First unit and end of a span within the encoded text; any 32-bit offset and length will do."""
-    units = F.floor(F.octet_length(enc) / 2).cast("long")
-    start, end = offset.cast("long"), offset.cast("long") + length.cast("long")
-    return F.least(start, units).cast("int"), F.least(end, units).cast("int")
+def _in_reach(units: Column) -> Column:
+    """An offset or length cut to more than any text holds, so that sums stay within 32 bits."""
+    return F.least(units, F.lit(1 << 29)).cast("int")
 
 
 def utf16_slice(text: Column, offset: Column, length: Column) -> Column:
@@ -135,8 +135,7 @@ def utf16_slice(text: Column, offset: Column, length: Column) -> Column:
     decoder away from split surrogates.
     """
     enc = F.encode(text, "UTF-16LE")
-    start, end = _clipped_span(enc, offset, length)
-    piece = F.substring(enc, start * 2 + 1, (end - start) * 2)
+    piece = F.substring(enc, _in_reach(offset) * 2 + 1, _in_reach(length) * 2)
     return F.when(utf16_span_problem(text, offset, length).isNull(), F.decode(piece, "UTF-16LE"))
 
 
