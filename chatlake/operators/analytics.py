@@ -128,7 +128,7 @@ def top_links(rich: DataFrame, k: int = 10) -> DataFrame:
 
 def reaction_totals(rich: DataFrame) -> DataFrame:
     """Per chat and emoji: total count and number of distinct messages reacted to."""
-    rows = distinct_rich(rich, ["account_id", "reactions"])
+    rows = distinct_rich(content.with_reactions(rich), ["account_id", "reactions"])
     entries = rows.select(
         "account_id", "chat_id", "source_file", "msg_pos", F.explode(content.reactions()).alias("r")
     )
@@ -140,9 +140,7 @@ def reaction_totals(rich: DataFrame) -> DataFrame:
 
 def media_storage_totals(rich: DataFrame) -> DataFrame:
     """Per account and media kind: attachments, bytes and the largest file."""
-    ids = rich.select(*RICH_KEY, "account_id").dropDuplicates(RICH_KEY)
-    meta = media.media_metadata(rich).join(ids, RICH_KEY, "inner")
-    return meta.groupBy("account_id", "kind").agg(
+    return media.media_metadata(rich, "account_id").groupBy("account_id", "kind").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("size").alias("bytes"),
         F.max("size").alias("largest"),
@@ -151,7 +149,7 @@ def media_storage_totals(rich: DataFrame) -> DataFrame:
 
 def service_event_counts(rich: DataFrame) -> DataFrame:
     """Per chat and event type: how many, first and last date."""
-    rows = distinct_rich(rich, ["account_id", "action", "date"]).filter(F.col("action").isNotNull())
+    rows = distinct_rich(service_events.with_action(rich), ["account_id", "action", "date"])
     return (
         rows.select("account_id", "chat_id", service_events.event_type(F.col("action.tag")).alias("type"), "date")
         .groupBy("account_id", "chat_id", "type")
@@ -165,7 +163,7 @@ def service_event_counts(rich: DataFrame) -> DataFrame:
 
 def forward_source_counts(rich: DataFrame) -> DataFrame:
     """Per account: original authors of forwarded messages, how often and in how many chats."""
-    rows = distinct_rich(rich, ["account_id", "fwd_from"]).filter(F.col("fwd_from").isNotNull())
+    rows = distinct_rich(content.forwarded(rich), ["account_id", "fwd_from"])
     return (
         rows.select("account_id", "chat_id", content.forward().alias("f"))
         .groupBy("account_id", F.col("f.from_id").alias("from_id"), F.col("f.from_name").alias("from_name"))

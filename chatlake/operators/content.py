@@ -100,6 +100,16 @@ def forward() -> Column:
     )
 
 
+def with_reactions(rich: DataFrame) -> DataFrame:
+    """Messages that have a reaction; filtered at the scan, before repeats are collapsed."""
+    return rich.filter(F.size("reactions.results") > 0)
+
+
+def forwarded(rich: DataFrame) -> DataFrame:
+    """Forwarded messages; filtered at the scan, before repeats are collapsed."""
+    return rich.filter(F.col("fwd_from").isNotNull())
+
+
 def distinct_rich(rich: DataFrame, columns: list[str]) -> DataFrame:
     """One row per ``(source_file, chat_id, msg_pos)`` with the given columns; repeats are whole-row copies."""
     wanted = list(dict.fromkeys(RICH_KEY + columns))
@@ -120,7 +130,7 @@ def resolve_links(rich: DataFrame) -> DataFrame:
 
 def normalize_reactions(rich: DataFrame) -> DataFrame:
     """One row per reaction entry of each distinct message, in array order."""
-    rows = distinct_rich(rich, ["reactions"])
+    rows = distinct_rich(with_reactions(rich), ["reactions"])
     return rows.select(*RICH_KEY, F.posexplode(reactions()).alias("reaction_pos", "r")).select(
         *RICH_KEY, "reaction_pos", "r.emoji", "r.count"
     )
@@ -128,27 +138,29 @@ def normalize_reactions(rich: DataFrame) -> DataFrame:
 
 def forward_origins(rich: DataFrame) -> DataFrame:
     """Forwarded messages with their original author's name, id and date."""
-    rows = distinct_rich(rich, ["fwd_from"]).filter(F.col("fwd_from").isNotNull())
+    rows = distinct_rich(forwarded(rich), ["fwd_from"])
     return rows.select(*RICH_KEY, forward().alias("f")).select(*RICH_KEY, "f.from_name", "f.from_id", "f.date")
 
 
 def reply_and_edit_refs(rich: DataFrame) -> DataFrame:
-    """Reply target and last edit time; whether the target exists in the same chat."""
-    rows = distinct_rich(rich, ["account_id", "reply_to_msg_id", "edit_date"]).filter(
-        F.col("reply_to_msg_id").isNotNull() | F.col("edit_date").isNotNull()
-    )
+    """Reply target and last edit time; whether the target exists in the same chat.
+
+    Only replies are joined with the messages of their chat: edited messages
+    without a target would all meet in one partition.
+    """
+    columns = ["account_id", "reply_to_msg_id", "edit_date"]
+    replies = distinct_rich(rich.filter(F.col("reply_to_msg_id").isNotNull()), columns)
+    edits = distinct_rich(rich.filter(F.col("reply_to_msg_id").isNull() & F.col("edit_date").isNotNull()), columns)
     targets = (
         rich.select("account_id", "chat_id", F.col("id").alias("reply_to_msg_id"))
         .distinct()
         .withColumn("target_present", F.lit(True))
     )
-    return rows.join(targets, ["account_id", "chat_id", "reply_to_msg_id"], "left").select(
-        *RICH_KEY,
-        F.col("reply_to_msg_id").alias("reply_to_message_id"),
-        "edit_date",
-        F.when(F.col("reply_to_msg_id").isNotNull(), F.coalesce("target_present", F.lit(False))).alias(
-            "target_present"
-        ),
+    checked = replies.join(targets, ["account_id", "chat_id", "reply_to_msg_id"], "left").withColumn(
+        "target_present", F.coalesce("target_present", F.lit(False))
+    )
+    return checked.unionByName(edits.withColumn("target_present", F.lit(None).cast("boolean"))).select(
+        *RICH_KEY, F.col("reply_to_msg_id").alias("reply_to_message_id"), "edit_date", "target_present"
     )
 
 

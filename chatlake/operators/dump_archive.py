@@ -273,7 +273,11 @@ def build_manifests(
 def run_totals(export_files, peer_entries, chat_entries, dump_messages) -> DataFrame:
     """Chats and messages written per valid dump, plus one total row with null keys."""
     valid = valid_dumps(export_files, peer_entries, chat_entries, dump_messages)
-    index = chat_index(export_files, peer_entries, chat_entries, dump_messages)
+    return total_up(valid, chat_index(export_files, peer_entries, chat_entries, dump_messages))
+
+
+def total_up(valid: DataFrame, index: DataFrame) -> DataFrame:
+    """Chats and messages of each dump in ``valid`` by its index entries, plus one total row with null keys."""
     per_dump = (
         valid.join(
             index.groupBy("source_file").agg(

@@ -106,14 +106,18 @@ def media_problem(block: Column) -> Column:
 MEDIA_COLUMNS = ["kind", "mime", "size", "width", "height", "duration", "filename"]
 
 
-def media_metadata(rich: DataFrame) -> DataFrame:
-    """The media block of every distinct message that carries a stored file."""
+def media_metadata(rich: DataFrame, *carried: str) -> DataFrame:
+    """The media block of every distinct message that carries a stored file.
+
+    ``carried`` names further columns of the message to keep beside it.
+    """
+    kept = [*RICH_KEY, *carried]
     rows = (
-        rich.select(*RICH_KEY, "media")
+        rich.select(*kept, "media")
         .filter(F.col("media.tag").isin(PHOTO_TAG, DOCUMENT_TAG))
         .dropDuplicates(RICH_KEY)
     )
-    return rows.select(*RICH_KEY, media_block().alias("m")).select(*RICH_KEY, *[f"m.{c}" for c in MEDIA_COLUMNS])
+    return rows.select(*kept, media_block().alias("m")).select(*kept, *[f"m.{c}" for c in MEDIA_COLUMNS])
 
 
 def photo_metadata(rich: DataFrame) -> DataFrame:
@@ -143,8 +147,7 @@ def plan_media_paths(rich: DataFrame, metadata_only: bool = False) -> DataFrame:
     in ``(source_file, msg_pos)`` order keeps the plain path and the n-th later
     one gets ``_<n>``.  Numbering is skew-safe (see ``number_in_order``).
     """
-    ids = rich.select(*RICH_KEY, "account_id", "id").dropDuplicates(RICH_KEY)
-    meta = media_metadata(rich).join(ids, RICH_KEY, "inner")
+    meta = media_metadata(rich, "account_id", "id")
     numbered = number_in_order(
         meta.withColumn("copies", F.lit(1)), ["account_id", "chat_id", "id"], ["source_file", "msg_pos"], out="n"
     )

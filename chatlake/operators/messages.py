@@ -92,6 +92,7 @@ def build(rich: DataFrame, path=None) -> DataFrame:
     return pre.select(
         "account_id",
         "source_file",
+        "chat_pos",
         "msg_pos",
         "chat_id",
         "id",

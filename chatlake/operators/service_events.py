@@ -55,15 +55,20 @@ def action_block() -> Column:
     )
 
 
+def with_action(rich: DataFrame) -> DataFrame:
+    """Messages that carry an action; filtered at the scan, before repeats are collapsed."""
+    return rich.filter(F.col("action").isNotNull())
+
+
 def classify_service_events(rich: DataFrame) -> DataFrame:
     """Distinct messages carrying an action, with the event's name."""
-    rows = distinct_rich(rich, ["action"]).filter(F.col("action").isNotNull())
+    rows = distinct_rich(with_action(rich), ["action"])
     return rows.select(*RICH_KEY, event_type(F.col("action.tag")).alias("type"))
 
 
 def service_event_payloads(rich: DataFrame) -> DataFrame:
     """The allow-listed payload fields of each service event."""
-    rows = distinct_rich(rich, ["action"]).filter(F.col("action").isNotNull())
+    rows = distinct_rich(with_action(rich), ["action"])
     return rows.select(
         *RICH_KEY,
         event_type(F.col("action.tag")).alias("type"),

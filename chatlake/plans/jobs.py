@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake import TOOL_NAME, session
+from chatlake import TOOL_NAME, TOOL_VERSION, session
 from chatlake.operators import (
     analytics,
     archive,
@@ -161,9 +161,15 @@ def chat_sender_mix(spark: SparkSession, folder: str) -> DataFrame:
     return dump_archive.chat_sender_mix(*_dump_inputs(_tables(spark, folder)))
 
 
-def build_manifests(spark: SparkSession, folder: str) -> DataFrame:
-    """Manifest body of each valid dump."""
-    return dump_archive.build_manifests(*_dump_inputs(_tables(spark, folder)))
+def build_manifests(
+    spark: SparkSession,
+    folder: str,
+    generated_at: int | None = None,
+    tool: str = TOOL_NAME,
+    tool_version: str = TOOL_VERSION,
+) -> DataFrame:
+    """Manifest body of each valid dump, stamped with its export time unless ``generated_at`` is given."""
+    return dump_archive.build_manifests(*_dump_inputs(_tables(spark, folder)), generated_at, tool, tool_version)
 
 
 def run_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,31 +447,38 @@ def refresh_archive(spark: SparkSession, folder: str) -> DataFrame:
 # ---- whole archive jobs --------------------------------------------------------------
 
 
-def _dump_archive(spark: SparkSession, folder: str):
+def _dump_archive(spark: SparkSession, folder: str, root: str | None, **stamps):
     t = _tables(spark, folder)
-    return archive_jobs.transform_archive(spark, *_dump_inputs(t), root=session.run_dir(spark, "archive"))
+    return archive_jobs.transform_archive(
+        spark, *_dump_inputs(t), root=root or session.run_dir(spark, "archive"), **stamps
+    )
 
 
-def transform_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every valid dump; the published lines."""
-    return _dump_archive(spark, folder).lines
+def transform_archive(spark: SparkSession, folder: str, root: str | None = None, **stamps) -> DataFrame:
+    """Publish every valid dump; the published lines.
+
+    ``root`` is the archive's folder, where a rerun replaces its files; without
+    one, each run gets a folder of its own.  ``stamps`` are the manifest's
+    ``generated_at``, ``tool`` and ``tool_version``.
+    """
+    return _dump_archive(spark, folder, root, **stamps).lines
 
 
-def write_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every valid dump; one report row per chat file written."""
-    return archive_jobs.chat_file_report(_dump_archive(spark, folder))
+def write_chats(spark: SparkSession, folder: str, root: str | None = None, **stamps) -> DataFrame:
+    """Publish every valid dump as ``transform_archive`` does; one report row per chat file written."""
+    return archive_jobs.chat_file_report(_dump_archive(spark, folder, root, **stamps))
 
 
-def write_manifests(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every valid dump; one report row per manifest written."""
-    return archive_jobs.manifest_report(_dump_archive(spark, folder))
+def write_manifests(spark: SparkSession, folder: str, root: str | None = None, **stamps) -> DataFrame:
+    """Publish every valid dump as ``transform_archive`` does; one report row per manifest written."""
+    return archive_jobs.manifest_report(_dump_archive(spark, folder, root, **stamps))
 
 
-def transform_rich_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the rich feed per account; the published lines."""
+def transform_rich_archive(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish the rich feed per account, under ``root`` if given; the published lines."""
     t = _tables(spark, folder)
-    result = archive_jobs.transform_rich_archive(spark, t.rich_messages, session.run_dir(spark, "rich-archive"))
-    return result.lines
+    root = root or session.run_dir(spark, "rich-archive")
+    return archive_jobs.transform_rich_archive(spark, t.rich_messages, root).lines
 
 
 def refresh_from_dumps(spark: SparkSession, folder: str) -> DataFrame:
