@@ -112,6 +112,25 @@ def test_neighbours_equal_a_full_search(spark):
     assert nearest_neighbours(spark.createDataFrame(rows[600:604], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_among_scattered_vectors_and_many_copies(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(6000, 64))
+    vectors[rng.permutation(6000)[:2000]] = vectors[0]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in nearest_neighbours(frame, F.col("vec_id") % 20 == 0, least_visited=100).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    hits = []
+    for q in range(0, 6000, 20):
+        scores = (vectors * vectors[q]).sum(axis=1)
+        scores[q] = -np.inf
+        want = np.argsort(-scores, kind="stable")[:20].tolist()
+        hits.append(len(set(want) & set(got[q])) / 20)
+        if (vectors[q] == vectors[0]).all():
+            assert got[q] == want
+    assert len(got) == 300 and np.mean(hits) >= 0.9
+
+
 def test_scores_follow_the_smoothing_formula(spark, texts):
     tokens = [[*(t or "").lower().split(), None] for t in texts]
     seen, pairs = Counter(), Counter()
