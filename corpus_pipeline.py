@@ -28,9 +28,10 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with nearly the same text, keep the one with the smallest id."""
-    found = near_duplicates.near_duplicates(docs)
-    kept = found.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    # A struct equals another one with the same null, so one shuffle by it serves both the join and the repeated rows.
+    key = F.struct("doc_id").alias("_key")
+    kept = near_duplicates.near_duplicates(docs).where("kept").select(key)
+    return docs.select("*", key).join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
