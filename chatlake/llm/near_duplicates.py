@@ -26,7 +26,7 @@ from chatlake.llm.hashing import WHITE_SPACE, mix, sequence_hashes, text_blocks,
 from chatlake.llm.storage import stored
 
 WORDS = 5
-# A pair with similarity 0.85 shares no band with probability (1 - 0.85 ** 5) ** 30 = 2e-8.
+# A pair with similarity 0.85 shares no band with probability (1 - 0.85 ** 5) ** 30 = 2e-8, one with 0.8 with 7e-6.
 BANDS, ROWS = 30, 5
 SHIFT = np.uint64(0xD1B54A32D192ED03)  # one step of the circular shift
 

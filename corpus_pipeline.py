@@ -15,6 +15,7 @@ from chatlake.llm.decontamination import find_passages
 from chatlake.llm.encoding import encode_and_check
 from chatlake.llm.storage import stored
 
+NEARLY_THE_SAME = 80  # hundredths of their shingles that two documents share at least to be near copies
 LEAST_SURE = 0.4  # a text in which no language is likelier than this is noise
 
 
@@ -30,7 +31,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Of documents with nearly the same text, keep the one with the smallest id."""
     # A struct equals another one with the same null, so one shuffle by it serves both the join and the repeated rows.
     key = F.struct("doc_id").alias("_key")
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(key)
+    kept = near_duplicates.near_duplicates(docs, percent=NEARLY_THE_SAME).where("kept").select(key)
     return docs.select("*", key).join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(*docs.columns)
 
 

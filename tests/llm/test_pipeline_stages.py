@@ -11,3 +11,12 @@ def test_one_document_of_each_group_stays(spark):
     kept = corpus_pipeline.one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "no id"), (1, long), (3, "other text"), (5, None), (6, "")]
+
+
+def test_documents_that_share_four_fifths_are_near_copies(spark):
+    words = [f"w{i}" for i in range(60)]
+    # Made-up texts of 56 shingles and 12 or 16 more: similarities of 0.82 and 0.78.
+    more = lambda mark, n: " ".join([f"{mark}{w}" for w in words] + [f"{mark}x{i}" for i in range(n)])
+    rows = [(1, more("a", 0)), (2, more("a", 12)), (3, more("b", 0)), (4, more("b", 16))]
+    docs = spark.createDataFrame([(*r, "en", "s", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3, 4]
