@@ -1,7 +1,8 @@
-"""Score texts with an interpolated modified Kneser-Ney bigram model of the corpus.
+"""Score texts with an interpolated modified Kneser-Ney model of the corpus, of any order from two words up.
 
-Spark counts the word pairs of the training texts.  The model is a folder of
-files: sorted arrays of 64-bit hashes of pairs and of words, with their counts
+Spark counts the runs of ``order`` words of the training texts, and from these
+the shorter runs, one length after the other.  The model is a folder of files:
+for each length sorted arrays of 64-bit hashes of the runs, with their counts
 beside them.  Scoring needs no shuffle: every worker maps the files into its
 memory and looks up the sorted hashes of a block of texts in them, so it holds
 only the pages it reads.
@@ -24,15 +25,21 @@ from chatlake.llm.hashing import WHITE_SPACE, mix, text_blocks, word_hashes
 from chatlake.session import run_dir
 
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)  # marks around a text
-SHARD_CHARACTERS = 1 << 24  # training text whose pairs one task merges
-BLOCK_WORDS = 1 << 20  # words whose pairs a task counts before it passes them on
-# Of each word: times seen, different words before it, times followed, and the
-# different words that follow it once, twice, and more often.
-WORD_COLUMNS = ("seen", "before", "followed", "once", "twice", "more")
+SHARD_CHARACTERS = 1 << 23  # training text whose runs one task merges
+BLOCK_WORDS = 1 << 20  # words whose runs a task counts before it passes them on
+# Of each run shorter than the longest: different words before it, times followed, the different
+# words that follow it once, twice, and more often, and times seen.  "Times" are counts in the
+# longest runs, and different words before a run in shorter ones.
+COLUMNS = ("before", "followed", "once", "twice", "more", "seen")
+ROWS = "shard int, size long, words binary, columns binary, totals array<long>"
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
+def run_keys(words: np.ndarray) -> np.ndarray:
+    """One hash for each column of (length, n) word hashes; a single word is its own."""
+    keys = words[0]
+    for following in words[1:]:
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + following)
+    return keys
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -44,61 +51,71 @@ def pack(values: np.ndarray) -> bytes:
     return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
 
 
-def unpack(column: pa.ChunkedArray, sizes: np.ndarray, dtype) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    parts = [pa.decompress(v.as_py(), int(n) * width, codec="zstd", asbytes=True) for v, n in zip(column, sizes)]
-    return np.frombuffer(b"".join(parts), dtype=dtype)
+def unpack(column: pa.ChunkedArray, sizes: np.ndarray, height: int, dtype) -> np.ndarray:
+    """The packed (height, size) arrays side by side."""
+    width = np.dtype(dtype).itemsize * height
+    parts = (pa.decompress(v.as_py(), int(n) * width, codec="zstd", asbytes=True) for v, n in zip(column, sizes))
+    return np.concatenate([np.frombuffer(part, dtype=dtype).reshape(height, -1) for part in parts], axis=1)
 
 
-def with_marks(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(word before, word) of all tokens of a block: each text's words and then its end."""
-    ends = np.cumsum(counts + 1) - 1
-    second = np.empty(len(words) + len(counts), dtype=np.uint64)
-    is_end = np.zeros(len(second), dtype=bool)
-    is_end[ends] = True
-    second[ends], second[~is_end] = END, words
-    first = np.empty_like(second)
-    first[1:], first[0] = second[:-1], START
-    first[ends[:-1] + 1] = START
-    return first, second
+def with_marks(words: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+    """(order, tokens): in the last row each text's words and then its end, above each the words before it."""
+    text = np.repeat(np.arange(len(counts)), counts + 1)
+    place = np.arange(len(text)) + (text + 1) * (order - 1)
+    is_end = np.zeros(len(text), dtype=bool)
+    is_end[np.cumsum(counts + 1) - 1] = True
+    flat = np.full(len(text) + len(counts) * (order - 1), START)
+    flat[place[is_end]], flat[place[~is_end]] = END, words
+    return np.stack([flat[place - back] for back in range(order - 1, -1, -1)])
 
 
-def summed(order: np.ndarray, new: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values[order], np.flatnonzero(new), axis=0)
+def firsts(values: np.ndarray) -> np.ndarray:
+    """Where each new value of a sorted array begins."""
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(new)
 
 
-def count_pairs(shards: int):
-    """A function for ``mapInArrow`` from (text) to packed pair counts by shard."""
+def by_shard(keys: np.ndarray, words: np.ndarray, columns: np.ndarray, shards: int, totals: np.ndarray) -> dict[str, pa.Array]:
+    """Packed rows of runs sorted by their keys; the totals are in the first row only, for rows are summed."""
+    found, starts = np.unique(shard_of(keys, shards), return_index=True)
+    cuts = list(zip(starts, np.append(starts[1:], len(keys))))
+    return {
+        "shard": pa.array(found, pa.int32()),
+        "size": pa.array([b - a for a, b in cuts], pa.int64()),
+        "words": pa.array([pack(words[:, a:b]) for a, b in cuts], pa.binary()),
+        "columns": pa.array([pack(columns[:, a:b]) for a, b in cuts], pa.binary()),
+        "totals": pa.array([totals.tolist()] + [[0] * len(totals)] * (len(cuts) - 1), pa.list_(pa.int64())),
+    }
+
+
+def no_totals(order: int) -> np.ndarray:
+    """Room for the number of runs of each length with counts of 1 to 4, and for tokens, words and pairs."""
+    return np.zeros(4 * order + 3, dtype=np.int64)
+
+
+def count_runs(order: int, shards: int):
+    """A function for ``mapInArrow`` from (text) to packed counts of runs by shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def counted() -> pa.RecordBatch:
-            first, second = (np.concatenate(part) for part in zip(*held))
+            words = np.concatenate(held, axis=1)
             held.clear()
-            shard = shard_of(pair_keys(first, second), shards)
-            order = np.lexsort((second, first, shard))
-            first, second, shard = first[order], second[order], shard[order]
-            new = np.ones(len(first), dtype=bool)
-            new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
-            at = np.flatnonzero(new)
-            counts = np.diff(np.append(at, len(first))).astype(np.uint32)
-            first, second, shard = first[at], second[at], shard[at]
-            found, starts = np.unique(shard, return_index=True)
-            cuts = list(zip(starts, np.append(starts[1:], len(shard))))
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array(found, pa.int32()),
-                    pa.array([b - a for a, b in cuts], pa.int64()),
-                    *(pa.array([pack(part[a:b]) for a, b in cuts], pa.binary()) for part in (first, second, counts)),
-                ],
-                names=["shard", "size", "first", "second", "counts"],
-            )
+            keys = run_keys(words)
+            # Sorted by words within a shard, equal neighbours pack well.
+            shard = shard_of(keys, shards)
+            sorting = np.lexsort((*words[::-1], shard))
+            words, keys = words[:, sorting], keys[sorting]
+            at = firsts(keys)
+            counts = np.diff(np.append(at, len(keys))).astype(np.uint32)
+            return pa.RecordBatch.from_pydict(by_shard(keys[at], words[:, at], counts[None], shards, no_totals(order)))
 
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0)):
-                held.append(with_marks(*word_hashes(data, offsets, WHITE_SPACE)))
-                size += len(held[-1][0])
+                held.append(with_marks(*word_hashes(data, offsets, WHITE_SPACE), order))
+                size += held[-1].shape[1]
                 if size >= BLOCK_WORDS:
                     yield counted()
                     size = 0
@@ -116,78 +133,65 @@ def write(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(part, path)
 
 
-def merge_pairs(folder: str, shards: int):
-    """A function for ``applyInArrow``: writes a shard's pairs, returns its words' columns by word shard."""
+def layout(length: int, order: int) -> tuple[type, int]:
+    """Type and number of the values stored for a run: a count for the longest, else ``COLUMNS``, the last for words only."""
+    if length == order:
+        return np.uint32, 1
+    return (np.int64, len(COLUMNS)) if length == 1 else (np.uint32, len(COLUMNS) - 1)
 
-    def run(table: pa.Table) -> pa.Table:
-        sizes = table["size"].to_numpy()
-        first, second = unpack(table["first"], sizes, np.uint64), unpack(table["second"], sizes, np.uint64)
-        counts = unpack(table["counts"], sizes, np.uint32).astype(np.int64)
-        keys = pair_keys(first, second)
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        new = np.ones(len(keys), dtype=bool)
-        new[1:] = keys[1:] != keys[:-1]
-        counts = summed(order, new, counts)
-        first, second = first[order][new], second[order][new]
-        shard = int(table["shard"][0].as_py())
-        write(folder, f"pairs-{shard}", keys[new])
-        write(folder, f"pair-counts-{shard}", counts.astype(np.uint32))
-        del keys, order, new
-
-        words = np.concatenate([first, second])
-        values = np.zeros((len(words), len(WORD_COLUMNS)), dtype=np.int64)
-        values[: len(first), 2] = counts
-        values[np.arange(len(first)), 2 + np.minimum(counts, 3)] = 1
-        values[len(first) :, 0], values[len(first) :, 1] = counts, 1
-        order = np.argsort(words, kind="stable")
-        words = words[order]
-        new = np.ones(len(words), dtype=bool)
-        new[1:] = words[1:] != words[:-1]
-        values, words = summed(order, new, values), words[new]
-        found, starts = np.unique(shard_of(words, shards), return_index=True)
-        cuts = list(zip(starts, np.append(starts[1:], len(words))))
-        return pa.table(
-            {
-                "shard": pa.array(found, pa.int32()),
-                "size": pa.array([b - a for a, b in cuts], pa.int64()),
-                "words": pa.array([pack(words[a:b]) for a, b in cuts], pa.binary()),
-                "columns": pa.array([pack(values[a:b].T) for a, b in cuts], pa.binary()),
-                # How many pairs were seen one to four times, in the first row only: rows are summed.
-                **{
-                    name: pa.array([int((counts == k).sum())] + [0] * (len(cuts) - 1), pa.int64())
-                    for k, name in enumerate(("ones", "twos", "threes", "fours"), start=1)
-                },
-            }
-        )
 
-    return run
-
-
-TOTALS = ("tokens", "words", "pairs", "ones", "twos", "threes", "fours", "word_ones", "word_twos", "word_threes", "word_fours")
-
-
-def merge_words(folder: str):
-    """A function for ``applyInArrow``: writes a shard's words and their columns, returns its totals."""
+def merge_runs(folder: str, length: int, order: int, shards: int):
+    """A function for ``applyInArrow``: writes a shard's runs of one length, returns what they add to the next shorter ones."""
 
     def run(table: pa.Table) -> pa.Table:
         sizes = table["size"].to_numpy()
-        words = unpack(table["words"], sizes, np.uint64)
-        width = len(WORD_COLUMNS)
-        blocks = np.split(unpack(table["columns"], sizes * width, np.int64), np.cumsum(sizes * width)[:-1])
-        values = np.concatenate([b.reshape(width, -1).T for b in blocks])
-        order = np.argsort(words, kind="stable")
-        words = words[order]
-        new = np.ones(len(words), dtype=bool)
-        new[1:] = words[1:] != words[:-1]
-        values, words = summed(order, new, values), words[new]
+        words = unpack(table["words"], sizes, length, np.uint64)
+        longest = length == order
+        packed = unpack(table["columns"], sizes, 1 if longest else len(COLUMNS), np.uint32 if longest else np.int64)
+        keys = run_keys(words)
+        sorting = np.argsort(keys, kind="stable")
+        keys = keys[sorting]
+        at = firsts(keys)
+        columns = np.stack([np.add.reduceat(c[sorting], at, dtype=np.int64) for c in packed])
+        keys, words = keys[at], words[:, sorting[at]]
+        del packed, sorting
+
         shard = int(table["shard"][0].as_py())
-        write(folder, f"words-{shard}", words)
-        write(folder, f"word-columns-{shard}", values)
-        seen, before = values[:, 0], values[:, 1]
-        pairs = [int(np.sum(table[c].to_numpy())) for c in ("ones", "twos", "threes", "fours")]
-        totals = [seen.sum(), (seen > 0).sum(), before.sum(), *pairs, *((before == k).sum() for k in (1, 2, 3, 4))]
-        return pa.table({name: pa.array([int(v)], pa.int64()) for name, v in zip(TOTALS, totals)})
+        kind, width = layout(length, order)
+        write(folder, f"keys-{length}-{shard}", keys)
+        write(folder, f"columns-{length}-{shard}", columns[:width].T.astype(kind, order="C"))
+        counts, seen = columns[0], columns[-1]
+        totals = np.sum(table["totals"].to_pylist(), axis=0)
+        totals[4 * length - 4 : 4 * length] = [(counts == k).sum() for k in (1, 2, 3, 4)]
+        if length == 1:
+            totals[-3:] = seen.sum(), (seen > 0).sum(), counts.sum()
+            return pa.table(
+                {
+                    "shard": pa.array([shard], pa.int32()),
+                    "size": pa.array([0], pa.int64()),
+                    "words": pa.nulls(1, pa.binary()),
+                    "columns": pa.nulls(1, pa.binary()),
+                    "totals": pa.array([totals.tolist()], pa.list_(pa.int64())),
+                }
+            )
+
+        # Each run is one more for what comes before its last word, and for what comes after its first.
+        shorter = np.concatenate([words[:-1], words[1:]], axis=1)
+        keys = run_keys(shorter)
+        sorting = np.argsort(keys, kind="stable")
+        keys = keys[sorting]
+        at = firsts(keys)
+        nothing = np.zeros(len(counts), dtype=np.int64)
+        sides = {
+            "before": (nothing, counts > 0),
+            "followed": (counts, nothing),
+            "once": (counts == 1, nothing),
+            "twice": (counts == 2, nothing),
+            "more": (counts > 2, nothing),
+            "seen": (nothing, seen),
+        }
+        added = np.stack([np.add.reduceat(np.concatenate(sides[c])[sorting], at, dtype=np.int64) for c in COLUMNS])
+        return pa.table(by_shard(keys[at], shorter[:, sorting[at]], added, shards, totals))
 
     return run
 
@@ -203,14 +207,18 @@ def discounts(one: int, two: int, three: int, four: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A model folder, its number of shards and the totals of its counts."""
+    """A model folder, its number of shards, its longest run of words and the totals of its counts."""
 
     folder: str
     shards: int
-    totals: dict[str, int]
+    order: int
+    tokens: int
+    words: int
+    pairs: int
+    counts: tuple[tuple[int, int, int, int], ...]  # for each length: how many runs have counts of 1 to 4
 
     def __reduce__(self):
-        return LanguageModel, (self.folder, self.shards, self.totals)
+        return LanguageModel, (self.folder, self.shards, self.order, self.tokens, self.words, self.pairs, self.counts)
 
     @cached_property
     def files(self) -> dict[str, np.ndarray]:
@@ -225,37 +233,41 @@ class LanguageModel:
             self.files[name] = flat.reshape(-1, width) if width > 1 else flat
         return self.files[name]
 
-    def look_up(self, keys: np.ndarray, names: tuple[str, str], dtype, width: int = 1) -> np.ndarray:
-        """The values stored for the hashes, 0 for unknown ones."""
-        asked, back = np.unique(keys, return_inverse=True)
+    def look_up(self, runs: np.ndarray) -> np.ndarray:
+        """The values stored for (length, n) runs of words, 0 for unknown ones."""
+        length = len(runs)
+        dtype, width = layout(length, self.order)
+        asked, back = np.unique(run_keys(runs), return_inverse=True)
         found = np.zeros((len(asked), width), dtype=np.int64)
         shard = shard_of(asked, self.shards)
         numbers, starts = np.unique(shard, return_index=True)
         for s, a, b in zip(numbers, starts, np.append(starts[1:], len(asked))):
-            held = self.mapped(f"{names[0]}-{s}", np.uint64)
+            held = self.mapped(f"keys-{length}-{s}", np.uint64)
             if len(held):
                 at = np.minimum(np.searchsorted(held, asked[a:b]), len(held) - 1)
                 same = np.flatnonzero(held[at] == asked[a:b])
-                found[a + same] = self.mapped(f"{names[1]}-{s}", dtype, width)[at[same]].reshape(-1, width)
+                found[a + same] = self.mapped(f"columns-{length}-{s}", dtype, width)[at[same]].reshape(-1, width)
         return found[back]
 
-    def score(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each token after its predecessor, and how often training saw the token."""
-        t = self.totals
-        pair_discount = discounts(t["ones"], t["twos"], t["threes"], t["fours"])
-        word_discount = discounts(t["word_ones"], t["word_twos"], t["word_threes"], t["word_fours"])
-        names = ("words", "word-columns")
-        token = self.look_up(second, names, np.int64, len(WORD_COLUMNS))
-        before = token[:, 1]
-        rest = t["word_ones"], t["word_twos"], t["words"] - t["word_ones"] - t["word_twos"]
-        spare = (word_discount[1:] @ rest) / t["pairs"] if t["pairs"] else 1.0
-        low = (before - word_discount[np.minimum(before, 3)]) / max(t["pairs"], 1) + spare / (t["words"] + 1)
-        context = self.look_up(first, names, np.int64, len(WORD_COLUMNS))
-        followed = context[:, 2]
-        pairs = self.look_up(pair_keys(first, second), ("pairs", "pair-counts"), np.uint32)[:, 0]
-        share = np.where(followed > 0, (context[:, 3:] @ pair_discount[1:]) / np.maximum(followed, 1), 1.0)
-        high = (pairs - pair_discount[np.minimum(pairs, 3)]) / np.maximum(followed, 1)
-        return np.log10(high + share * low), token[:, 0]
+    def score(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of the last word of each run after the others, and how often training saw that word."""
+        found = self.look_up(runs[-1:])
+        before, seen = found[:, 0], found[:, -1]
+        one, two = self.counts[0][:2]
+        less = discounts(*self.counts[0])
+        spare = (less[1:] @ (one, two, self.words - one - two)) / self.pairs if self.pairs else 1.0
+        chance = (before - less[np.minimum(before, 3)]) / max(self.pairs, 1) + spare / (self.words + 1)
+        begins = runs[-2] == START
+        for length in range(2, self.order + 1):
+            # What comes before a word is the run that ended one word earlier.
+            context = np.roll(found[:, 1:5], 1, axis=0)
+            context[begins] = self.look_up(np.full((length - 1, 1), START))[:, 1:5]
+            found = self.look_up(runs[-length:])
+            count, followed = found[:, 0], context[:, 0]
+            less = discounts(*self.counts[length - 1])
+            share = np.where(followed > 0, (context[:, 1:] @ less[1:]) / np.maximum(followed, 1), 1.0)
+            chance = (count - less[np.minimum(count, 3)]) / np.maximum(followed, 1) + share * chance
+        return np.log10(chance), seen
 
 
 def mounted(path: str) -> str:
@@ -266,12 +278,16 @@ def mounted(path: str) -> str:
     return parts.path
 
 
-def learn(texts: DataFrame, *, text_column: str = "text", folder: str | None = None) -> LanguageModel:
+def learn(texts: DataFrame, *, order: int = 3, text_column: str = "text", folder: str | None = None) -> LanguageModel:
     """Count a model over all rows of ``texts``; null texts are empty ones.
 
+    The model judges a word by the ``order - 1`` words before it.
+
     The files go to a new folder below ``folder``, by default the cluster's
     shared checkpoint folder.  The machines must mount it as a file system.
     """
+    if order < 2:
+        raise ValueError(f"the order of a language model is 2 or more: {order}")
     spark = texts.sparkSession
     place = os.path.join(folder, f"model-{os.urandom(6).hex()}") if folder else run_dir(spark, "language-model")
     place = mounted(place)
@@ -279,13 +295,14 @@ def learn(texts: DataFrame, *, text_column: str = "text", folder: str | None = N
     words = texts.select(F.col(text_column).cast("string").alias("text"))
     size = words.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     shards = int(1 + size // SHARD_CHARACTERS)
-    pairs = words.mapInArrow(count_pairs(shards), "shard int, size long, first binary, second binary, counts binary")
-    by_word = pairs.groupBy("shard").applyInArrow(
-        merge_pairs(place, shards), "shard int, size long, words binary, columns binary, ones long, twos long, threes long, fours long"
-    )
-    totals = by_word.groupBy("shard").applyInArrow(merge_words(place), ", ".join(f"{name} long" for name in TOTALS))
-    row = totals.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TOTALS)).first()
-    return LanguageModel(place, shards, row.asDict())
+    rows = words.mapInArrow(count_runs(order, shards), ROWS)
+    for length in range(order, 0, -1):
+        rows = rows.groupBy("shard").applyInArrow(merge_runs(place, length, order, shards), ROWS)
+    totals = no_totals(order).tolist()
+    for at, total in rows.select(F.posexplode("totals").alias("at", "total")).groupBy("at").agg(F.sum("total")).collect():
+        totals[at] = total
+    counts = tuple(tuple(totals[k : k + 4]) for k in range(0, 4 * order, 4))
+    return LanguageModel(place, shards, order, *totals[-3:], counts)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
@@ -300,13 +317,13 @@ def score_texts(documents: DataFrame, model: LanguageModel, *, text_column: str
     rows = documents.drop("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
     at = rows.columns.index(text_column)
     schema = rows.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in (a.split() for a in added.split(", ")))).schema
-    total, words = model.totals["tokens"], model.totals["words"]
+    total, words = model.tokens, model.words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, data, offsets in text_blocks(batch.column(at)):
                 hashes, counts = word_hashes(data, offsets, WHITE_SPACE)
-                chance, seen = model.score(*with_marks(hashes, counts))
+                chance, seen = model.score(with_marks(hashes, counts, model.order))
                 tokens = counts + 1
                 starts = np.cumsum(tokens) - tokens
                 base = np.add.reduceat(np.log10(seen + 1), starts) - tokens * np.log10(total + words + 1)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chatlake.llm import language_model
 from chatlake.llm.decontamination import find_passages
 from chatlake.llm.language_model import learn, score_texts
 from chatlake.llm.near_duplicates import near_duplicates
@@ -131,15 +132,21 @@ def test_neighbours_are_found_among_scattered_vectors_and_many_copies(spark):
     assert len(got) == 300 and np.mean(hits) >= 0.9
 
 
-def test_scores_follow_the_smoothing_formula(spark, texts):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_follow_the_smoothing_formula(spark, texts, order, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_CHARACTERS", 5000)
     tokens = [[*(t or "").lower().split(), None] for t in texts]
-    seen, pairs = Counter(), Counter()
+    runs = lambda t: [tuple([*[0] * (order - 1), *t][i : i + order]) for i in range(len(t))]
+    seen, counts = Counter(), {order: Counter()}
     for t in tokens[:60]:
         seen.update(t)
-        pairs.update(zip([0, *t[:-1]], t))
-    before, follows = Counter(b for _, b in pairs), defaultdict(list)
-    for (a, _), n in pairs.items():
-        follows[a].append(n)
+        counts[order].update(runs(t))
+    for length in range(order - 1, 0, -1):
+        counts[length] = Counter(run[1:] for run in counts[length + 1])
+    follows = defaultdict(list)
+    for length in range(2, order + 1):
+        for run, n in counts[length].items():
+            follows[run[:-1]].append(n)
 
     def discounts(counts):
         one, two, three, four = (sum(c == k for c in counts) for k in (1, 2, 3, 4))
@@ -149,19 +156,22 @@ def test_scores_follow_the_smoothing_formula(spark, texts):
         raw = 1 - 2 * y * two / one, 2 - 3 * y * three / two, 3 - 4 * y * four / three
         return 0, *(min(max(d, 0.05), k) for k, d in enumerate(raw, start=1))
 
-    high, low = discounts(pairs.values()), discounts(before.values())
-    spare = sum(low[min(n, 3)] for n in before.values()) / len(pairs)
+    less = {length: discounts(c.values()) for length, c in counts.items()}
+    pairs = len(counts[2])
+    spare = sum(less[1][min(n, 3)] for n in counts[1].values()) / pairs
 
-    def chance(a, b):
-        p = (before[b] - low[min(before[b], 3)]) / len(pairs) + spare / (len(seen) + 1)
-        if a not in follows:
-            return p
-        n, total = pairs[a, b], sum(follows[a])
-        return (n - high[min(n, 3)]) / total + sum(high[min(c, 3)] for c in follows[a]) / total * p
+    def chance(run):
+        n, d = counts[len(run)][run], less[len(run)]
+        if len(run) == 1:
+            return (n - d[min(n, 3)]) / pairs + spare / (len(seen) + 1)
+        after = follows.get(run[:-1])
+        if not after:
+            return chance(run[1:])
+        return (n - d[min(n, 3)]) / sum(after) + sum(d[min(c, 3)] for c in after) / sum(after) * chance(run[1:])
 
     documents = frame(spark, texts)
-    for r in score_texts(documents, learn(documents.where("doc_id < 60"))).collect():
+    for r in score_texts(documents, learn(documents.where("doc_id < 60"), order=order)).collect():
         t = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(seen[w] > 0 for w in t), sum(seen.values()))
-        assert r.score == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip([0, *t[:-1]], t)))
+        assert r.score == pytest.approx(sum(math.log10(chance(run)) for run in runs(t)))
         assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (sum(seen.values()) + len(seen) + 1)) for w in t))
