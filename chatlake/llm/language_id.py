@@ -167,35 +167,40 @@ def train(sample: DataFrame, *, steps: int = 250, batch: int = 256, rate: float
 
 
 def predict(documents: DataFrame, model: LanguageModel | None, *, text_column: str = "text") -> DataFrame:
-    """All columns plus ``lang_pred`` and ``score`` (0 to 1), from every window of the whole text.
+    """All columns plus ``lang_pred``, ``score`` and ``surest`` (0 to 1), from every window of the whole text.
 
-    A text that is null or has no letter, or any text without a model, is
-    ``und`` with score 0.  Existing columns of these names are replaced.
+    ``score`` is the mean probability of the language over all windows, which is
+    low for a text in several languages; ``surest`` is the highest probability
+    that any language has in any window.  A text that is null or has no letter,
+    or any text without a model, is ``und`` with 0 for both.  Existing columns
+    of these names are replaced.
     """
-    kept = documents.drop("lang_pred", "score", "_has_letter").withColumn(
+    kept = documents.drop("lang_pred", "score", "surest", "_has_letter").withColumn(
         "_has_letter", F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
     )
     at = kept.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, score = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+            best, score, surest = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for start, data, offsets in text_blocks(batch.column(at), 1 << 18) if model else ():
                 windows, counts = cut_windows(data, offsets)
                 chances = np.concatenate([model.probabilities(windows[i : i + 64]) for i in range(0, len(windows), 64)])
-                mean = np.add.reduceat(chances.astype(np.float64), np.cumsum(counts) - counts) / counts[:, None]
+                starts = np.cumsum(counts) - counts
+                mean = np.add.reduceat(chances.astype(np.float64), starts) / counts[:, None]
                 rows = slice(start, start + len(counts))
                 best[rows], score[rows] = mean.argmax(axis=1), mean.max(axis=1)
+                surest[rows] = np.maximum.reduceat(chances.max(axis=1), starts)
             known = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False).astype(bool) & (model is not None)
             names = np.array([*(model.languages if model else ()), UNKNOWN], dtype=object)
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.columns[:-1],
                     pa.array(names[np.where(known, best, len(names) - 1)], pa.string()),
-                    pa.array(np.where(known, np.minimum(score, 1.0), 0.0), pa.float64()),
+                    *(pa.array(np.where(known, np.minimum(sure, 1.0), 0.0), pa.float64()) for sure in (score, surest)),
                 ],
-                names=[*batch.schema.names[:-1], "lang_pred", "score"],
+                names=[*batch.schema.names[:-1], "lang_pred", "score", "surest"],
             )
 
-    schema = kept.drop("_has_letter").schema.add("lang_pred", "string").add("score", "double")
+    schema = kept.drop("_has_letter").schema.add("lang_pred", "string").add("score", "double").add("surest", "double")
     return kept.mapInArrow(run, schema)

@@ -16,15 +16,22 @@ from chatlake.llm.encoding import encode_and_check
 from chatlake.llm.storage import stored
 
 NEARLY_THE_SAME = 80  # hundredths of their shingles that two documents share at least to be near copies
-LEAST_SURE = 0.4  # a text in which no language is likelier than this is noise
+LEAST_SURE = 0.4  # a text without any window in which some language is likelier than this is noise
+LEAST_JUDGED = 20  # characters; the language of shorter texts is often unclear even if they are clean
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those that look like no language the labels name."""
+    """Drop documents without letters and those that nowhere look like a language the labels name.
+
+    Short documents, and all if there are no labels to learn from, only need a letter.
+    """
     sample = language_id.labelled_sample(docs, id_column="doc_id", text_column="text", lang_column="lang")
-    found = language_id.predict(docs, language_id.train(sample))
-    sure = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SURE)
-    return found.where(sure).select(*docs.columns)
+    model = language_id.train(sample)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict(docs, model)
+    sure = (F.col("surest") >= LEAST_SURE) | (F.length("text") < LEAST_JUDGED)
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & sure).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
