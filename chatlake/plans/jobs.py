@@ -435,12 +435,15 @@ def edited_after_publish(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.edited_after_publish(t.rich_messages, t.archive_lines, t.archive_manifests)
 
 
-def refresh_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines a refresh appends to the published archive, with their line numbers."""
+def refresh_archive(spark: SparkSession, folder: str, root: str | None = None, **stamps) -> DataFrame:
+    """Lines a refresh appends to the published archive, with their line numbers.
+
+    ``root`` is the archive's folder, whose chat files and manifests it brings up
+    to date; without it the touched files go to a new folder.
+    """
     t = _tables(spark, folder)
-    result = archive_jobs.refresh_archive(
-        spark, t.rich_messages, t.archive_lines, t.archive_manifests, session.run_dir(spark, "refresh")
-    )
+    root = root or session.run_dir(spark, "refresh")
+    result = archive_jobs.refresh_archive(spark, t.rich_messages, t.archive_lines, t.archive_manifests, root, **stamps)
     return result.appended.select("account_id", "chat_id", "file", "line_no", "line")
 
 
