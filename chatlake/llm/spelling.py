@@ -31,6 +31,7 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORDS_A_BLOCK = 2  # on average; a block of 64 bits then lets about one wrong edit in a thousand through
 SLICE_BLOCKS = 1 << 23  # 64 MB
 PROBES = 1 << 20  # edits looked up at once
+TASK_WORDS = 20_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -190,7 +191,9 @@ def near_words(vocabulary: DataFrame, *, slice_blocks: int = SLICE_BLOCKS) -> Da
         found = filters.where(F.col("block").between(low, high - 1)).toArrow()
         held[found["block"].to_numpy() - low] = found["bits"].to_numpy().view(np.uint64)
         served = layout.lengths_in(low, high)
-        asked = vocabulary.where(F.length("word").isin(served + [n + 1 for n in served])).select("word", "n")
+        served = {*served, *(n + 1 for n in served)}
+        tasks = 1 + sum(by_length.get(n, 0) for n in served) // TASK_WORDS
+        asked = vocabulary.where(F.length("word").isin(served)).select("word", "n").repartition(tasks)
         part = asked.mapInArrow(known_edits(layout, alphabet, low, spark.sparkContext.broadcast(held)), "word string, n long, other string")
         edits = part if edits is None else edits.union(part)
     return edits.join(others, "other").select("word", "n", "other", "other_n")
