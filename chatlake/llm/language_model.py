@@ -2,15 +2,20 @@
 
 Spark counts the runs of ``order`` words of the training texts, and from these
 the shorter runs, one length after the other.  The model is a folder of files:
-for each length sorted arrays of 64-bit hashes of the runs, with their counts
-beside them.  Scoring needs no shuffle: every worker maps the files into its
-memory and looks up the sorted hashes of a block of texts in them, so it holds
-only the pages it reads.
+for each length sorted arrays of hashes of the runs, with their counts beside
+them.  Scoring needs no shuffle: every worker maps the files into its memory and
+looks up the hashes of a block of texts in them, so it holds only the pages it
+reads.
+
+Most runs occur once and most words are frequent ones.  So a run takes five
+bytes in the files: four of its hash, and one that stands for all its counts.
+Between the steps, frequent words travel as two bytes.
 """
 
 from __future__ import annotations
 
 import os
+from collections import OrderedDict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -32,6 +37,48 @@ BLOCK_WORDS = 1 << 20  # words whose runs a task counts before it passes them on
 # longest runs, and different words before a run in shorter ones.
 COLUMNS = ("before", "followed", "once", "twice", "more", "seen")
 ROWS = "shard int, size long, words binary, columns binary, totals array<long>"
+BUCKET_BITS = 12  # the part of a hash that its place in a file tells
+RARE = 0xFFFF  # the number of all words that have none of their own
+CODED_TEXTS, CODED_CHARACTERS = 10_000, 4_000
+MAPPED_FILES = 10_000  # Linux lets a process map some 65,000
+
+
+@dataclass(frozen=True)
+class WordCodes:
+    """Two-byte numbers of frequent words, the most frequent first; how tightly words pack depends on them, and nothing else."""
+
+    hashes: np.ndarray  # sorted
+    numbers: np.ndarray
+
+    @staticmethod
+    def of(texts: pa.ChunkedArray) -> WordCodes:
+        hashes = [word_hashes(data, offsets, WHITE_SPACE)[0] for chunk in texts.chunks for _, data, offsets in text_blocks(chunk)]
+        words, counts = np.unique(np.concatenate([*hashes, [START, END] * len(texts)]).astype(np.uint64), return_counts=True)
+        frequent = np.argsort(-counts, kind="stable")[:RARE]
+        sorting = np.argsort(words[frequent])
+        return WordCodes(words[frequent][sorting], sorting.astype(np.uint16))
+
+    def number(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(words.shape, RARE, np.uint16)
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == words, self.numbers[at], np.uint16(RARE))
+
+    def pack(self, words: np.ndarray, numbers: np.ndarray) -> bytes:
+        """The words as their numbers, and after them the hashes of the rare ones."""
+        coded = pack(np.stack([numbers & 255, numbers >> 8]).astype(np.uint8))
+        return len(coded).to_bytes(8, "little") + coded + pack(words[numbers == RARE])
+
+    def unpack(self, packed: bytes, length: int, size: int) -> np.ndarray:
+        """The (length, size) hashes again."""
+        end = 8 + int.from_bytes(packed[:8], "little")
+        low, high = unpack(packed[8:end], np.uint8, 2 * length * size).reshape(2, length, size).astype(np.uint16)
+        numbers = low | high << 8
+        by_number = np.zeros(RARE + 1, np.uint64)
+        by_number[self.numbers] = self.hashes
+        words, rare = by_number[numbers], numbers == RARE
+        words[rare] = unpack(packed[end:], np.uint64, int(rare.sum()))
+        return words
 
 
 def run_keys(words: np.ndarray) -> np.ndarray:
@@ -51,11 +98,8 @@ def pack(values: np.ndarray) -> bytes:
     return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
 
 
-def unpack(column: pa.ChunkedArray, sizes: np.ndarray, height: int, dtype) -> np.ndarray:
-    """The packed (height, size) arrays side by side."""
-    width = np.dtype(dtype).itemsize * height
-    parts = (pa.decompress(v.as_py(), int(n) * width, codec="zstd", asbytes=True) for v, n in zip(column, sizes))
-    return np.concatenate([np.frombuffer(part, dtype=dtype).reshape(height, -1) for part in parts], axis=1)
+def unpack(packed: bytes, dtype, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size * np.dtype(dtype).itemsize, codec="zstd", asbytes=True), dtype=dtype)
 
 
 def with_marks(words: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
@@ -76,14 +120,18 @@ def firsts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def by_shard(keys: np.ndarray, words: np.ndarray, columns: np.ndarray, shards: int, totals: np.ndarray) -> dict[str, pa.Array]:
-    """Packed rows of runs sorted by their keys; the totals are in the first row only, for rows are summed."""
-    found, starts = np.unique(shard_of(keys, shards), return_index=True)
+def by_shard(keys: np.ndarray, words: np.ndarray, columns: np.ndarray, shards: int, codes: WordCodes, totals: np.ndarray) -> dict[str, pa.Array]:
+    """Packed rows of runs; the totals are in the first row only, for rows are summed."""
+    shard, numbers = shard_of(keys, shards), codes.number(words)
+    # Sorted by their words within a shard, equal neighbours pack well.
+    sorting = np.lexsort((*numbers[::-1], shard))
+    words, numbers, columns = words[:, sorting], numbers[:, sorting], columns[:, sorting]
+    found, starts = np.unique(shard[sorting], return_index=True)
     cuts = list(zip(starts, np.append(starts[1:], len(keys))))
     return {
         "shard": pa.array(found, pa.int32()),
         "size": pa.array([b - a for a, b in cuts], pa.int64()),
-        "words": pa.array([pack(words[:, a:b]) for a, b in cuts], pa.binary()),
+        "words": pa.array([codes.pack(words[:, a:b], numbers[:, a:b]) for a, b in cuts], pa.binary()),
         "columns": pa.array([pack(columns[:, a:b]) for a, b in cuts], pa.binary()),
         "totals": pa.array([totals.tolist()] + [[0] * len(totals)] * (len(cuts) - 1), pa.list_(pa.int64())),
     }
@@ -94,7 +142,7 @@ def no_totals(order: int) -> np.ndarray:
     return np.zeros(4 * order + 3, dtype=np.int64)
 
 
-def count_runs(order: int, shards: int):
+def count_runs(order: int, shards: int, codes: WordCodes):
     """A function for ``mapInArrow`` from (text) to packed counts of runs by shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,14 +151,8 @@ def count_runs(order: int, shards: int):
         def counted() -> pa.RecordBatch:
             words = np.concatenate(held, axis=1)
             held.clear()
-            keys = run_keys(words)
-            # Sorted by words within a shard, equal neighbours pack well.
-            shard = shard_of(keys, shards)
-            sorting = np.lexsort((*words[::-1], shard))
-            words, keys = words[:, sorting], keys[sorting]
-            at = firsts(keys)
-            counts = np.diff(np.append(at, len(keys))).astype(np.uint32)
-            return pa.RecordBatch.from_pydict(by_shard(keys[at], words[:, at], counts[None], shards, no_totals(order)))
+            keys, at, counts = np.unique(run_keys(words), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_pydict(by_shard(keys, words[:, at], counts[None].astype(np.uint32), shards, codes, no_totals(order)))
 
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0)):
@@ -125,29 +167,115 @@ def count_runs(order: int, shards: int):
     return run
 
 
-def write(folder: str, name: str, values: np.ndarray) -> None:
-    """Put an array into the model folder in one step, so that a repeated task does no harm."""
-    path = os.path.join(folder, name)
+def write(path: str, arrays: list[np.ndarray]) -> None:
+    """Put arrays into a file of the model folder in one step, so that a repeated task does no harm."""
     part = f"{path}.{os.getpid()}-{os.urandom(4).hex()}"
-    values.tofile(part)
+    with open(part, "wb") as file:
+        for values in arrays:
+            file.write(np.ascontiguousarray(values).data)
     os.replace(part, path)
 
 
-def layout(length: int, order: int) -> tuple[type, int]:
-    """Type and number of the values stored for a run: a count for the longest, else ``COLUMNS``, the last for words only."""
-    if length == order:
-        return np.uint32, 1
-    return (np.int64, len(COLUMNS)) if length == 1 else (np.uint32, len(COLUMNS) - 1)
+def spread(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each hash in its file, and the part of it that is stored: all the rest for words, 32 bits for longer runs."""
+    bucket = (keys & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
+    return bucket, (keys >> np.uint64(BUCKET_BITS)).astype(np.uint64 if length == 1 else np.uint32)
+
 
+@dataclass(frozen=True)
+class RunFile:
+    """The runs of one shard and length as they lie in a file.
+
+    Most runs share their counts with many others: ``kinds`` lists the 255 most
+    frequent ones, and ``kind`` the number of each run's.  Runs of number 255 are
+    in ``others``, with their counts in ``other_counts``.
+    """
 
-def merge_runs(folder: str, length: int, order: int, shards: int):
+    starts: np.ndarray  # of the buckets
+    kinds: np.ndarray
+    others: np.ndarray
+    other_counts: np.ndarray
+    rest: np.ndarray
+    kind: np.ndarray
+
+    @staticmethod
+    def of(keys: np.ndarray, columns: np.ndarray, length: int) -> RunFile:
+        """From runs in any order and their counts, (runs, columns)."""
+        bucket, rest = spread(keys, length)
+        sorting = np.lexsort((rest, bucket))
+        columns = columns[sorting]
+        bits = 63 // columns.shape[1]
+        small = (columns < 1 << bits).all(axis=1)
+        joined = columns[small] @ (1 << bits * np.arange(columns.shape[1]))
+        _, first, which, times = np.unique(joined, return_index=True, return_inverse=True, return_counts=True)
+        frequent = np.argsort(-times, kind="stable")[:255]
+        number = np.full(len(times), 255, np.uint8)
+        number[frequent] = np.arange(len(frequent))
+        kind = np.full(len(keys), 255, np.uint8)
+        kind[small] = number[which]
+        kinds = np.zeros((256, columns.shape[1]), np.int64)
+        kinds[: len(frequent)] = columns[small][first[frequent]]
+        others = np.flatnonzero(kind == 255)
+        starts = np.searchsorted(bucket[sorting], np.arange((1 << BUCKET_BITS) + 1))
+        return RunFile(starts, kinds, others, columns[others], rest[sorting], kind)
+
+    def save(self, path: str) -> None:
+        sizes = np.array([len(self.rest), len(self.others), self.kinds.shape[1]], np.int64)
+        write(path, [sizes, self.starts, self.kinds, self.others, self.other_counts, self.rest, self.kind])
+
+    @staticmethod
+    def open(path: str, length: int) -> RunFile:
+        data = np.memmap(path, dtype=np.uint8, mode="r")
+        at = 24
+        runs, others, width = (int(n) for n in data[:at].view(np.int64))
+
+        def next_array(dtype, *shape: int) -> np.ndarray:
+            nonlocal at
+            start, at = at, at + int(np.prod(shape)) * np.dtype(dtype).itemsize
+            return data[start:at].view(dtype).reshape(shape)
+
+        return RunFile(
+            next_array(np.int64, (1 << BUCKET_BITS) + 1),
+            next_array(np.int64, 256, width),
+            next_array(np.int64, others),
+            next_array(np.int64, others, width),
+            next_array(np.uint64 if length == 1 else np.uint32, runs),
+            next_array(np.uint8, runs),
+        )
+
+    def look_up(self, keys: np.ndarray, length: int) -> np.ndarray:
+        """The counts of each run, 0 for unknown ones."""
+        bucket, rest = spread(keys, length)
+        low, high = self.starts[bucket], self.starts[bucket + 1]
+        end = high.copy()
+        last = max(len(self.rest) - 1, 0)
+        for _ in range(int((high - low).max(initial=0)).bit_length()):
+            middle = low + high >> 1
+            below = (self.rest[np.minimum(middle, last)] < rest) & (low < high)
+            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+        found = np.flatnonzero(low < end)
+        found = found[self.rest[low[found]] == rest[found]]
+        counts = np.zeros((len(keys), self.kinds.shape[1]), np.int64)
+        kind = self.kind[low[found]]
+        counts[found] = self.kinds[kind]
+        other = found[kind == 255]
+        counts[other] = self.other_counts[np.searchsorted(self.others, low[other])]
+        return counts
+
+
+def stored_columns(length: int, order: int) -> int:
+    """How many values a run has in the files: a count for the longest, else ``COLUMNS``, the last for words only."""
+    return 1 if length == order else len(COLUMNS) - (length > 1)
+
+
+def merge_runs(folder: str, length: int, order: int, shards: int, codes: WordCodes):
     """A function for ``applyInArrow``: writes a shard's runs of one length, returns what they add to the next shorter ones."""
 
     def run(table: pa.Table) -> pa.Table:
-        sizes = table["size"].to_numpy()
-        words = unpack(table["words"], sizes, length, np.uint64)
-        longest = length == order
-        packed = unpack(table["columns"], sizes, 1 if longest else len(COLUMNS), np.uint32 if longest else np.int64)
+        sizes = table["size"].to_pylist()
+        words = np.concatenate([codes.unpack(w.as_py(), length, n) for w, n in zip(table["words"], sizes)], axis=1)
+        kind, width = (np.uint32, 1) if length == order else (np.int64, len(COLUMNS))
+        packed = np.concatenate([unpack(c.as_py(), kind, n * width).reshape(width, n) for c, n in zip(table["columns"], sizes)], axis=1)
         keys = run_keys(words)
         sorting = np.argsort(keys, kind="stable")
         keys = keys[sorting]
@@ -157,9 +285,7 @@ def merge_runs(folder: str, length: int, order: int, shards: int):
         del packed, sorting
 
         shard = int(table["shard"][0].as_py())
-        kind, width = layout(length, order)
-        write(folder, f"keys-{length}-{shard}", keys)
-        write(folder, f"columns-{length}-{shard}", columns[:width].T.astype(kind, order="C"))
+        RunFile.of(keys, columns[: stored_columns(length, order)].T, length).save(os.path.join(folder, f"runs-{length}-{shard}"))
         counts, seen = columns[0], columns[-1]
         totals = np.sum(table["totals"].to_pylist(), axis=0)
         totals[4 * length - 4 : 4 * length] = [(counts == k).sum() for k in (1, 2, 3, 4)]
@@ -191,7 +317,7 @@ def merge_runs(folder: str, length: int, order: int, shards: int):
             "seen": (nothing, seen),
         }
         added = np.stack([np.add.reduceat(np.concatenate(sides[c])[sorting], at, dtype=np.int64) for c in COLUMNS])
-        return pa.table(by_shard(keys[at], shorter[:, sorting[at]], added, shards, totals))
+        return pa.table(by_shard(keys[at], shorter[:, sorting[at]], added, shards, codes, totals))
 
     return run
 
@@ -221,32 +347,29 @@ class LanguageModel:
         return LanguageModel, (self.folder, self.shards, self.order, self.tokens, self.words, self.pairs, self.counts)
 
     @cached_property
-    def files(self) -> dict[str, np.ndarray]:
-        """The files mapped so far."""
-        return {}
+    def files(self) -> OrderedDict[str, RunFile | None]:
+        """The files mapped now, the one used last at the end."""
+        return OrderedDict()
 
-    def mapped(self, name: str, dtype, width: int = 1) -> np.ndarray:
+    def mapped(self, name: str, length: int) -> RunFile | None:
         if name not in self.files:
             path = os.path.join(self.folder, name)
-            full = os.path.exists(path) and os.path.getsize(path)
-            flat = np.memmap(path, dtype=dtype, mode="r") if full else np.zeros(0, dtype)
-            self.files[name] = flat.reshape(-1, width) if width > 1 else flat
+            self.files[name] = RunFile.open(path, length) if os.path.exists(path) else None
+            if len(self.files) > MAPPED_FILES:
+                self.files.popitem(last=False)
+        self.files.move_to_end(name)
         return self.files[name]
 
     def look_up(self, runs: np.ndarray) -> np.ndarray:
         """The values stored for (length, n) runs of words, 0 for unknown ones."""
         length = len(runs)
-        dtype, width = layout(length, self.order)
         asked, back = np.unique(run_keys(runs), return_inverse=True)
-        found = np.zeros((len(asked), width), dtype=np.int64)
+        found = np.zeros((len(asked), stored_columns(length, self.order)), dtype=np.int64)
         shard = shard_of(asked, self.shards)
         numbers, starts = np.unique(shard, return_index=True)
         for s, a, b in zip(numbers, starts, np.append(starts[1:], len(asked))):
-            held = self.mapped(f"keys-{length}-{s}", np.uint64)
-            if len(held):
-                at = np.minimum(np.searchsorted(held, asked[a:b]), len(held) - 1)
-                same = np.flatnonzero(held[at] == asked[a:b])
-                found[a + same] = self.mapped(f"columns-{length}-{s}", dtype, width)[at[same]].reshape(-1, width)
+            if held := self.mapped(f"runs-{length}-{s}", length):
+                found[a:b] = held.look_up(asked[a:b], length)
         return found[back]
 
     def score(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -295,9 +418,10 @@ def learn(texts: DataFrame, *, order: int = 3, text_column: str = "text", folder
     words = texts.select(F.col(text_column).cast("string").alias("text"))
     size = words.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     shards = int(1 + size // SHARD_CHARACTERS)
-    rows = words.mapInArrow(count_runs(order, shards), ROWS)
+    codes = WordCodes.of(words.select(F.left("text", F.lit(CODED_CHARACTERS)).alias("text")).limit(CODED_TEXTS).toArrow()["text"])
+    rows = words.mapInArrow(count_runs(order, shards, codes), ROWS)
     for length in range(order, 0, -1):
-        rows = rows.groupBy("shard").applyInArrow(merge_runs(place, length, order, shards), ROWS)
+        rows = rows.groupBy("shard").applyInArrow(merge_runs(place, length, order, shards, codes), ROWS)
     totals = no_totals(order).tolist()
     for at, total in rows.select(F.posexplode("totals").alias("at", "total")).groupBy("at").agg(F.sum("total")).collect():
         totals[at] = total
