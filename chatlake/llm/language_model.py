@@ -9,7 +9,7 @@ reads.
 
 Most runs occur once and most words are frequent ones.  So a run takes five
 bytes in the files: four of its hash, and one that stands for all its counts.
-Between the steps, frequent words travel as two bytes.
+Between the steps, words travel as short numbers, frequent ones as the smallest.
 """
 
 from __future__ import annotations
@@ -38,49 +38,86 @@ BLOCK_WORDS = 1 << 20  # words whose runs a task counts before it passes them on
 COLUMNS = ("before", "followed", "once", "twice", "more", "seen")
 ROWS = "shard int, size long, words binary, columns binary, totals array<long>"
 BUCKET_BITS = 12  # the part of a hash that its place in a file tells
-RARE = 0xFFFF  # the number of all words that have none of their own
+RARE = 0xFFFFF  # the number of all words that have none of their own
 CODED_TEXTS, CODED_CHARACTERS = 10_000, 4_000
 MAPPED_FILES = 10_000  # Linux lets a process map some 65,000
 
 
 @dataclass(frozen=True)
 class WordCodes:
-    """Two-byte numbers of frequent words, the most frequent first; how tightly words pack depends on them, and nothing else."""
+    """Numbers of frequent words, the most frequent first; how tightly words pack depends on them, and nothing else."""
 
     hashes: np.ndarray  # sorted
     numbers: np.ndarray
 
     @staticmethod
-    def of(texts: pa.ChunkedArray) -> WordCodes:
-        hashes = [word_hashes(data, offsets, WHITE_SPACE)[0] for chunk in texts.chunks for _, data, offsets in text_blocks(chunk)]
+    def of(texts: pa.Array) -> WordCodes:
+        hashes = [word_hashes(data, offsets, WHITE_SPACE)[0] for _, data, offsets in text_blocks(texts)]
         words, counts = np.unique(np.concatenate([*hashes, [START, END] * len(texts)]).astype(np.uint64), return_counts=True)
         frequent = np.argsort(-counts, kind="stable")[:RARE]
         sorting = np.argsort(words[frequent])
-        return WordCodes(words[frequent][sorting], sorting.astype(np.uint16))
+        return WordCodes(words[frequent][sorting], sorting.astype(np.uint32))
+
+    @cached_property
+    def by_number(self) -> np.ndarray:
+        words = np.zeros(RARE + 1, np.uint64)
+        words[self.numbers] = self.hashes
+        return words
 
     def number(self, words: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
-            return np.full(words.shape, RARE, np.uint16)
+            return np.full(words.shape, RARE, np.uint32)
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, self.numbers[at], np.uint16(RARE))
+        return np.where(self.hashes[at] == words, self.numbers[at], np.uint32(RARE))
 
     def pack(self, words: np.ndarray, numbers: np.ndarray) -> bytes:
-        """The words as their numbers, and after them the hashes of the rare ones."""
-        coded = pack(np.stack([numbers & 255, numbers >> 8]).astype(np.uint8))
+        """The words as their numbers, byte by byte, and after them the hashes of the rare ones."""
+        coded = pack(np.stack([numbers >> shift & 255 for shift in (0, 8, 16)]).astype(np.uint8))
         return len(coded).to_bytes(8, "little") + coded + pack(words[numbers == RARE])
 
     def unpack(self, packed: bytes, length: int, size: int) -> np.ndarray:
         """The (length, size) hashes again."""
         end = 8 + int.from_bytes(packed[:8], "little")
-        low, high = unpack(packed[8:end], np.uint8, 2 * length * size).reshape(2, length, size).astype(np.uint16)
-        numbers = low | high << 8
-        by_number = np.zeros(RARE + 1, np.uint64)
-        by_number[self.numbers] = self.hashes
-        words, rare = by_number[numbers], numbers == RARE
+        low, middle, high = unpack(packed[8:end], np.uint8, 3 * length * size).reshape(3, length, size).astype(np.uint32)
+        numbers = low | middle << 8 | high << 16
+        words, rare = self.by_number[numbers], numbers == RARE
         words[rare] = unpack(packed[end:], np.uint64, int(rare.sum()))
         return words
 
 
+def kinds_of(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 255 most frequent rows of counts, and the number of each row among them, 255 for all others."""
+    bits = 63 // columns.shape[1]
+    small = (columns < 1 << bits).all(axis=1)
+    joined = columns[small] @ (1 << bits * np.arange(columns.shape[1]))
+    _, first, which, times = np.unique(joined, return_index=True, return_inverse=True, return_counts=True)
+    frequent = np.argsort(-times, kind="stable")[:255]
+    number = np.full(len(times), 255, np.uint8)
+    number[frequent] = np.arange(len(frequent))
+    kind = np.full(len(columns), 255, np.uint8)
+    kind[small] = number[which]
+    kinds = np.zeros((256, columns.shape[1]), np.int64)
+    kinds[: len(frequent)] = columns[small][first[frequent]]
+    return kinds, kind
+
+
+def pack_counts(columns: np.ndarray) -> bytes:
+    """Rows of counts: the number of each one's kind, then the kinds and the rows without one."""
+    kinds, kind = kinds_of(columns)
+    coded = pack(kind)
+    return len(coded).to_bytes(8, "little") + coded + pack(np.concatenate([kinds, columns[kind == 255]]))
+
+
+def unpack_counts(packed: bytes, size: int, width: int) -> np.ndarray:
+    end = 8 + int.from_bytes(packed[:8], "little")
+    kind = unpack(packed[8:end], np.uint8, size)
+    other = kind == 255
+    counts = unpack(packed[end:], np.int64, (256 + int(other.sum())) * width).reshape(-1, width)
+    rows = counts[kind]
+    rows[other] = counts[256:]
+    return rows
+
+
 def run_keys(words: np.ndarray) -> np.ndarray:
     """One hash for each column of (length, n) word hashes; a single word is its own."""
     keys = words[0]
@@ -132,7 +169,7 @@ def by_shard(keys: np.ndarray, words: np.ndarray, columns: np.ndarray, shards: i
         "shard": pa.array(found, pa.int32()),
         "size": pa.array([b - a for a, b in cuts], pa.int64()),
         "words": pa.array([codes.pack(words[:, a:b], numbers[:, a:b]) for a, b in cuts], pa.binary()),
-        "columns": pa.array([pack(columns[:, a:b]) for a, b in cuts], pa.binary()),
+        "columns": pa.array([pack_counts(columns[:, a:b].T) for a, b in cuts], pa.binary()),
         "totals": pa.array([totals.tolist()] + [[0] * len(totals)] * (len(cuts) - 1), pa.list_(pa.int64())),
     }
 
@@ -152,7 +189,7 @@ def count_runs(order: int, shards: int, codes: WordCodes):
             words = np.concatenate(held, axis=1)
             held.clear()
             keys, at, counts = np.unique(run_keys(words), return_index=True, return_counts=True)
-            return pa.RecordBatch.from_pydict(by_shard(keys, words[:, at], counts[None].astype(np.uint32), shards, codes, no_totals(order)))
+            return pa.RecordBatch.from_pydict(by_shard(keys, words[:, at], counts[None], shards, codes, no_totals(order)))
 
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0)):
@@ -204,17 +241,7 @@ class RunFile:
         bucket, rest = spread(keys, length)
         sorting = np.lexsort((rest, bucket))
         columns = columns[sorting]
-        bits = 63 // columns.shape[1]
-        small = (columns < 1 << bits).all(axis=1)
-        joined = columns[small] @ (1 << bits * np.arange(columns.shape[1]))
-        _, first, which, times = np.unique(joined, return_index=True, return_inverse=True, return_counts=True)
-        frequent = np.argsort(-times, kind="stable")[:255]
-        number = np.full(len(times), 255, np.uint8)
-        number[frequent] = np.arange(len(frequent))
-        kind = np.full(len(keys), 255, np.uint8)
-        kind[small] = number[which]
-        kinds = np.zeros((256, columns.shape[1]), np.int64)
-        kinds[: len(frequent)] = columns[small][first[frequent]]
+        kinds, kind = kinds_of(columns)
         others = np.flatnonzero(kind == 255)
         starts = np.searchsorted(bucket[sorting], np.arange((1 << BUCKET_BITS) + 1))
         return RunFile(starts, kinds, others, columns[others], rest[sorting], kind)
@@ -274,8 +301,8 @@ def merge_runs(folder: str, length: int, order: int, shards: int, codes: WordCod
     def run(table: pa.Table) -> pa.Table:
         sizes = table["size"].to_pylist()
         words = np.concatenate([codes.unpack(w.as_py(), length, n) for w, n in zip(table["words"], sizes)], axis=1)
-        kind, width = (np.uint32, 1) if length == order else (np.int64, len(COLUMNS))
-        packed = np.concatenate([unpack(c.as_py(), kind, n * width).reshape(width, n) for c, n in zip(table["columns"], sizes)], axis=1)
+        width = 1 if length == order else len(COLUMNS)
+        packed = np.concatenate([unpack_counts(c.as_py(), n, width) for c, n in zip(table["columns"], sizes)]).T
         keys = run_keys(words)
         sorting = np.argsort(keys, kind="stable")
         keys = keys[sorting]
@@ -418,7 +445,8 @@ def learn(texts: DataFrame, *, order: int = 3, text_column: str = "text", folder
     words = texts.select(F.col(text_column).cast("string").alias("text"))
     size = words.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     shards = int(1 + size // SHARD_CHARACTERS)
-    codes = WordCodes.of(words.select(F.left("text", F.lit(CODED_CHARACTERS)).alias("text")).limit(CODED_TEXTS).toArrow()["text"])
+    first = words.select(F.left("text", F.lit(CODED_CHARACTERS)).alias("text")).take(CODED_TEXTS)
+    codes = WordCodes.of(pa.array([r.text for r in first], pa.string()))
     rows = words.mapInArrow(count_runs(order, shards, codes), ROWS)
     for length in range(order, 0, -1):
         rows = rows.groupBy("shard").applyInArrow(merge_runs(place, length, order, shards, codes), ROWS)
