@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chatlake.llm.storage import stored
+
 DELETE, INSERT, REROLE, TRUNCATED = 3, 2, 2, 1  # costs
 # States: nothing written yet, or the last role written.  An empty conversation or an assistant may be the end.
 NOTHING, SYSTEM, USER, ASSISTANT = range(4)
@@ -219,7 +221,7 @@ def repair_conversations(
     kind = F.when(F.col("fault").isin("blank", "duplicate"), GONE).when(F.col("fault") == "truncated", CUT).otherwise(SOUND)
     rows = rows.withColumn("symbol", F.coalesce(role, F.lit(0)) * 3 + kind)
     in_block = "row_number() OVER (PARTITION BY conversation, block ORDER BY at, role, text)"
-    rows = rows.withColumn("place", F.expr(in_block))
+    rows = stored(rows.withColumn("place", F.expr(in_block)), "turns")
 
     blocks = rows.groupBy("conversation", "block").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("place", "symbol"))), lambda s: s["symbol"]).alias("symbols")

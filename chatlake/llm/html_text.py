@@ -24,7 +24,7 @@ STOP_WORDS = frozenset(
     ser si sin sobre su sus también un una y ya""".split()
 )
 # Elements whose whole content is never text of the article.
-HIDDEN = frozenset("script style noscript template svg math canvas iframe object select textarea button form nav footer aside dialog menu head title".split())
+HIDDEN = frozenset("script style noscript template svg math canvas iframe object select textarea button nav footer aside dialog menu head title".split())
 # Words in class, id or role that mark such content on other elements.
 FURNITURE = frozenset(
     """ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent contentinfo
@@ -32,6 +32,9 @@ FURNITURE = frozenset(
     popup promo promoted recommended related replies share sharing sidebar signup social sponsor sponsored subscribe
     toolbar widget""".split()
 )
+COMMENTS = frozenset("comment comments disqus replies".split())
+# Next to these a word tells what the element has, not what it is: "has-sidebar", "no-comments".
+QUALIFIERS = frozenset("allow allows closed disabled enabled has have no not off open show shows supports with without".split())
 INLINE = frozenset(
     """a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp
     small span strike strong sub sup time tt u var wbr""".split()
@@ -46,6 +49,7 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 SWITCHED_OFF = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+ROLE = re.compile(r"""\brole\s*=\s*["']?(\w+)""", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -56,23 +60,35 @@ class Block:
     text: str
     linked: int  # characters inside links
     heading: bool
-    hidden: bool
+    doubts: tuple[Doubt, ...]  # the doubtful elements around it
 
 
-def is_furniture(attributes: str) -> bool:
-    """Whether class, id or role name page furniture, or the element is switched off."""
-    if not attributes or attributes.isspace():
-        return False
-    if SWITCHED_OFF.search(attributes):
-        return True
-    return any(
-        part.lower() in FURNITURE for m in ATTRIBUTE.finditer(attributes) for part in NAME_PART.findall(m[2] or m[3] or m[4] or "")
-    )
+@dataclass(eq=False)
+class Doubt:
+    """An element that its tag or name calls furniture of the page."""
+
+    certain: bool  # whether it is nothing but furniture by its name
+    main: bool = False  # whether it holds the page's main element
+    good: int = 0  # characters of its good blocks
+
+
+def furniture(attributes: str) -> bool | None:
+    """Whether class, id or role call the element furniture and nothing else; None if they do not call it that.
+
+    "ad" and "comment-list" do, "sidebar-layout" may be the whole page, and "has-sidebar" is none.
+    """
+    found = None
+    for m in ATTRIBUTE.finditer(attributes):
+        for name in (m[2] or m[3] or m[4] or "").split():
+            parts = {part.lower() for part in NAME_PART.findall(name)}
+            if parts & FURNITURE and not parts & QUALIFIERS:
+                found = bool(found or parts <= FURNITURE or parts & COMMENTS)
+    return found
 
 
 def blocks(page: str) -> Iterator[Block]:
-    """The page's text blocks in order; character references decoded, white space within a block made one space."""
-    open_tags: list[tuple[str, bool]] = []
+    """The page's visible text blocks in order; character references decoded, white space within a block made one space."""
+    open_tags: list[tuple[str, bool, Doubt | None]] = []
     hidden = links = linked = 0
     text: list[str] = []
 
@@ -80,9 +96,9 @@ def blocks(page: str) -> Iterator[Block]:
         nonlocal linked
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
-            if joined:
-                heading = any(len(name) == 2 and name[0] == "h" and name[1].isdigit() for name, _ in open_tags)
-                yield Block(joined, linked, heading, hidden > 0)
+            if joined and not hidden:
+                heading = any(len(name) == 2 and name[0] == "h" and name[1].isdigit() for name, _, _ in open_tags)
+                yield Block(joined, linked, heading, tuple(doubt for _, _, doubt in open_tags if doubt))
             text.clear()
         linked = 0
 
@@ -95,72 +111,103 @@ def blocks(page: str) -> Iterator[Block]:
                 if links:
                     linked += len(part.strip())
             continue
-        name = name.lower()
+        name, attributes = name.lower(), token[4]
+        marked = bool(attributes) and not attributes.isspace() and not token[2]
+        off = marked and bool(SWITCHED_OFF.search(attributes))
+        certain = furniture(attributes) if marked else None
         if name in INLINE:
             if name == "a":
                 links = 0 if token[2] else 1
             elif name == "br":
                 text.append(" ")
-            if not (token[4] and not token[2] and is_furniture(token[4])) and not (token[2] and (name, True) in open_tags):
+            if not (off or certain is not None or (token[2] and any(tag == name for tag, _, _ in open_tags))):
                 continue
         yield from finish()
         if token[2]:
-            if any(tag == name for tag, _ in open_tags):
+            if any(tag == name for tag, _, _ in open_tags):
                 while open_tags:
-                    tag, off = open_tags.pop()
-                    hidden -= off
+                    tag, was_off, _ = open_tags.pop()
+                    hidden -= was_off
                     if tag == name:
                         break
             continue
         if open_tags and open_tags[-1][0] in CLOSED_BY_NEXT.get(name, ()):
             hidden -= open_tags.pop()[1]
-        if name in VOID or token[4].endswith("/"):
+        if name in VOID or attributes.endswith("/"):
             continue
-        inside_article = any(tag in ("article", "main") for tag, _ in open_tags)
-        off = name in HIDDEN or (name == "header" and not inside_article) or (name not in ("html", "body", "article", "main") and is_furniture(token[4]))
-        open_tags.append((name, off))
+        inside_article = any(tag in ("article", "main") for tag, _, _ in open_tags)
+        off = off or name in HIDDEN or (name == "header" and not inside_article)
+        if name == "main" or "main" in ROLE.findall(attributes):
+            for _, _, around in open_tags:
+                if around:
+                    around.main = True
+        if name == "form":
+            certain = bool(certain)
+        doubted = certain is not None and name not in ("html", "body", "main")
+        open_tags.append((name, off, Doubt(certain) if doubted else None))
         hidden += off
     yield from finish()
 
 
-GOOD, SHORT, BAD = 1, 0, -1
+GOOD, SHORT, BAD, LINKED = 1, 0, -1, 2
 
 
 def first_pass(block: Block, *, short: int, most_linked: float, least_stop_words: float) -> int:
-    """Judge a block alone: text, not text, or too short or mixed to tell."""
-    if block.hidden or block.linked > most_linked * len(block.text):
-        return BAD
+    """Judge a block alone: text, links, text full of links, or too short or mixed to tell."""
     words = block.text.lower().split()
     stop_words = sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words)
-    if len(block.text) >= short and stop_words >= least_stop_words * len(words):
-        return GOOD
-    return SHORT
+    running = len(block.text) >= short and stop_words >= least_stop_words * len(words)
+    if block.linked > most_linked * len(block.text):
+        return LINKED if running else BAD
+    return GOOD if running else SHORT
+
+
+def without_furniture(found: list[Block], labels: list[int]) -> list[bool]:
+    """Which blocks stay: those whose doubtful elements all hold the page's main element or most of its good text.
+
+    Adverts and comments are not the article even if they are longer.
+    """
+    total = 0
+    sought = GOOD if GOOD in labels else SHORT
+    for block, label in zip(found, labels):
+        if label == sought:
+            total += 0 if any(d.certain and not d.main for d in block.doubts) else len(block.text)
+            for doubt in block.doubts:
+                doubt.good += len(block.text)
+    return [all(d.main or (not d.certain and 2 * d.good > total) for d in block.doubts) for block in found]
 
 
 def main_text(page: str, *, short: int = 70, most_linked: float = 0.4, least_stop_words: float = 0.1) -> str:
     """The page's article: blocks judged good, joined by line feeds.
 
-    First pass: hidden blocks and blocks of links are bad; long blocks with
-    enough stop words are good.  Second pass: every other block takes the label
-    of its nearest decided neighbour, of the following one where both are as
-    near, so short lines, headings and cut-off ends stay with the text around
-    them.  Hidden blocks and link blocks are no neighbours where the markup
-    encloses them; if no block is decided, the undecided ones are the text.
+    First pass: blocks of links are bad; long blocks with enough stop words are
+    good.  Elements that are called furniture go, unless they hold the article.
+    Second pass: every other block takes the label of its nearest decided
+    neighbour, of the following one where both are as near, so short lines,
+    headings and cut-off ends stay with the text around them; running text full of
+    links stays between good blocks.  Blocks that went are no neighbours; if no
+    block is decided, the undecided ones are the text.
     """
-    found = [b for b in blocks(page) if not b.hidden]
+    found = list(blocks(page))
     labels = [first_pass(b, short=short, most_linked=most_linked, least_stop_words=least_stop_words) for b in found]
+    stays = without_furniture(found, labels)
+    found, labels = [b for b, s in zip(found, stays) if s], [label for label, s in zip(labels, stays) if s]
     if GOOD not in labels:
-        return "\n".join(b.text for b, label in zip(found, labels) if label != BAD)
+        return "\n".join(b.text for b, label in zip(found, labels) if label == SHORT)
     n = len(found)
     before, after = [(n, BAD)] * n, [(n, BAD)] * n
     for order, near in ((range(n), before), (range(n - 1, -1, -1), after)):
         distance, label = n, BAD
         for i in order:
-            distance, label = (0, labels[i]) if labels[i] != SHORT else (distance + 1, label)
+            distance, label = (0, labels[i]) if labels[i] in (GOOD, BAD) else (distance + 1, label)
             near[i] = (distance, label)
     kept = []
     for i, block in enumerate(found):
-        label = labels[i] if labels[i] != SHORT else (after[i] if after[i][0] <= before[i][0] else before[i])[1]
+        label = labels[i]
+        if label == SHORT:
+            label = (after[i] if after[i][0] <= before[i][0] else before[i])[1]
+        elif label == LINKED and GOOD in labels[:i] and GOOD in labels[i:]:
+            label = GOOD
         if label == GOOD:
             kept.append(block.text)
     return "\n".join(kept)

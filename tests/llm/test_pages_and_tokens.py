@@ -116,3 +116,45 @@ def test_languages_of_held_out_texts(spark, sf001):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (4, "the " * 50_000)], "doc_id long, text string")
     assert [r.lang_pred for r in predict(odd, model).orderBy("doc_id").collect()] == ["und", "und", "und", "en"]
     assert {r.lang_pred for r in predict(odd, train(sample.limit(0))).collect()} == {"und"}
+
+
+# Made-up sentences with enough function words to be running text.
+STORY = ["The house on the hill was as old as the trees that stood around it and all of them were still there.", "He said that it was not for him to say what they had done with the letters in the box on the table."]
+ASIDE = "This is what the others had to say about it, and it was not what you would have liked to hear from them at all."
+
+
+def page(body):
+    return f"<html><head><title>t</title></head><body>{body}</body></html>"
+
+
+@pytest.mark.parametrize(
+    "attributes",
+    ['class="content has-sidebar"', 'class="post no-comments"', 'class="entry share-enabled"', 'id="main-with-sidebar"', 'class="sidebar-layout"', 'class="widget-page" id="x"'],
+)
+def test_articles_stay_in_elements_named_after_their_furniture(attributes):
+    paragraphs = "".join(f"<p>{p}</p>" for p in STORY)
+    menu = '<ul class="menu"><li><a href="/">Home</a></li></ul>'
+    text = page(f'{menu}<div {attributes}>{paragraphs}</div><div class="comment-list"><p>{ASIDE}</p><p>{ASIDE}</p><p>{ASIDE}</p></div>')
+    assert main_text(text) == "\n".join(STORY)
+
+
+@pytest.mark.parametrize("attributes", ['class="ad"', 'class="site-sidebar"', 'id="comments"', 'class="related-posts"', 'role="navigation"', "hidden", 'style="display:none"'])
+def test_furniture_goes(attributes):
+    assert main_text(page(f"<p>{STORY[0]}</p><p>{STORY[1]}</p><div {attributes}><p>{ASIDE}</p></div>")) == "\n".join(STORY)
+
+
+def test_a_page_inside_a_form_keeps_its_article_and_loses_other_forms():
+    inner = f"<p>{STORY[0]}</p><p>{STORY[1]}</p>"
+    assert main_text(page(f'<form id="page">{inner}</form>')) == "\n".join(STORY)
+    assert main_text(page(f"{inner}<form><p>{ASIDE}</p></form>")) == "\n".join(STORY)
+
+
+def test_paragraphs_full_of_links_stay_between_text_and_link_lists_go():
+    linked = f'<a href="/a">{ASIDE[:70]}</a>{ASIDE[70:]}'
+    links = "".join(f'<li><a href="/{i}">Page {i}</a></li>' for i in range(5))
+    assert main_text(page(f"<p>{STORY[0]}</p><p>{linked}</p><ul>{links}</ul><p>{STORY[1]}</p>")) == "\n".join([STORY[0], ASIDE, STORY[1]])
+    assert main_text(page(f"<p>{STORY[0]}</p><p>{STORY[1]}</p><ul>{links}</ul><p>{linked}</p>")) == "\n".join(STORY)
+
+
+def test_no_pages(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, html string")).collect() == []
