@@ -30,19 +30,23 @@ def link_entities() -> Column:
 
 
 def link_problems() -> Column:
-    """Span problems of the link entities: 'negative', 'surrogate' or 'missing' per bad entity."""
+    """Span problems of the links, ``{problem, hidden}``: 'negative', 'surrogate' or, for visible links, 'missing'.
+
+    A hidden link names its target itself, so it has a usable link whatever its span holds.
+    """
     text = _text()
-    return F.filter(
-        F.transform(
-            link_entities(),
-            lambda e: utf16_span_problem(text, e.getField("offset"), e.getField("length")),
+    found = F.transform(
+        link_entities(),
+        lambda e: F.struct(
+            utf16_span_problem(text, e.getField("offset"), e.getField("length")).alias("problem"),
+            (e.getField("tag") == TEXT_URL_TAG).alias("hidden"),
         ),
-        lambda p: p.isNotNull(),
     )
+    return F.filter(found, lambda p: p.getField("problem").isNotNull() & ~(p.getField("hidden") & (p.getField("problem") == "missing")))
 
 
 def links(problems: Column | None = None) -> Column:
-    """Resolved links ``{type, url}``; null when any link span is unusable.
+    """Resolved links ``{type, url}``; null when the span of any visible one is unusable.
 
     A visible URL is the text its UTF-16 span covers, clipped at the end; a
     hidden link carries its target, '' when missing.
@@ -61,7 +65,7 @@ def links(problems: Column | None = None) -> Column:
         ),
     )
     problems = link_problems() if problems is None else problems
-    return F.when(F.size(problems) == 0, resolved)
+    return F.when(F.forall(problems, lambda p: p.getField("hidden")), resolved)
 
 
 def reactions() -> Column:

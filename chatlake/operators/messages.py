@@ -26,12 +26,13 @@ def message_rules(problems=None, block=None, entries=None):
     """Rules a rich row breaks, by name; empty when the row is fine."""
     problems = content.link_problems() if problems is None else problems
     block = media.media_block() if block is None else block
+    spans = lambda name: F.exists(problems, lambda p: p.getField("problem") == name)
     return rule_list(
         [
             ("date_missing", F.col("date").isNull()),
-            ("link_span_negative", F.exists(problems, lambda p: p == "negative")),
-            ("link_span_missing", F.exists(problems, lambda p: p == "missing")),
-            ("link_splits_surrogate", F.exists(problems, lambda p: p == "surrogate")),
+            ("link_span_negative", spans("negative")),
+            ("link_span_missing", spans("missing")),
+            ("link_splits_surrogate", spans("surrogate")),
             ("reaction_count_negative", content.negative_reaction(entries)),
             ("media_size_negative", block.getField("size") < 0),
             ("media_dimension_negative", (block.getField("width") < 0) | (block.getField("height") < 0)),

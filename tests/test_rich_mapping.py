@@ -172,3 +172,31 @@ def test_reports_on_rows(spark, schema):
     assert service_events.classify_service_events(df).count() == 4
     assert content.normalize_reactions(df).count() == 4
     assert media.photo_metadata(df).count() == 2
+
+
+def test_hidden_links_need_no_span(spark, schema):
+    # Made-up links without, with a negative and with a splitting span.
+    hidden = [dict(tag="MessageEntityTextUrl", offset=o, length=n, url=u) for o, n, u in [(None, None, "a"), (-1, 5, "b"), (1, 1, "c"), (0, -2, None)]]
+    visible = [dict(tag="MessageEntityUrl", offset=o, length=n, url=None) for o, n in [(2, 1), (-1, 5)]]
+    rows = [hidden, [*hidden, visible[0]], [hidden[0], visible[1]], hidden[:1]]
+    df = spark.createDataFrame([Row(**_rich(spark, schema, msg_pos=i, message="\U0001F600x", entities=e)) for i, e in enumerate(rows)], schema)
+    links = sorted((r.msg_pos, r.link_pos, r.type, r.url) for r in content.resolve_links(df).collect())
+    four = [("text_link", "a"), ("text_link", "b"), ("text_link", "c"), ("text_link", "")]
+    assert links == [(0, i, *x) for i, x in enumerate(four)] + [(1, i, *x) for i, x in enumerate([*four, ("url", "x")])] + [(3, 0, "text_link", "a")]
+    assert {r.msg_pos for r in messages.audit_messages(df).collect()} == {0, 1, 2}
+
+
+def test_senders_of_each_kind(spark, schema):
+    # Made-up senders.
+    cases = [
+        (user(7, "Ada", None, ""), None, (7, "Ada", None, False)),
+        (user(7, None, " Lee ", "l"), False, (7, "Lee", "l", False)),
+        (user(424242, None, None, None), None, (424242, "Unknown", None, True)),
+        (dict(tag="Chat", id=424242, first_name="x", last_name=None, username="c", title=""), True, (None, "Unknown", None, True)),
+        (None, None, (None, "Unknown", None, False)),
+    ]
+    df = spark.createDataFrame([Row(**_rich(spark, schema, msg_pos=i, sender=s, out=o)) for i, (s, o, _) in enumerate(cases)], schema)
+    from chatlake.operators.senders import attribute_senders
+
+    got = {r.msg_pos: (r.id, r.name, r.username, r.is_self) for r in attribute_senders(df).collect()}
+    assert got == {i: want for i, (_, _, want) in enumerate(cases)}
