@@ -61,12 +61,13 @@ BUILT_COLUMNS = [
 ]
 
 
-def build(rich: DataFrame, path=None) -> DataFrame:
+def build(rich: DataFrame, path=None, skipped=None) -> DataFrame:
     """Contract message of every rich row, plus its ``rules``.
 
     The media block, link spans and reactions are computed once in a first
     projection and reused, which keeps the generated code small.  ``path``
-    optionally gives the media path column (null by default).
+    optionally gives the media path column (null by default), and ``skipped``
+    whether the file is left out for its size (false by default).
     """
     pre = rich.select(
         "*",
@@ -86,7 +87,7 @@ def build(rich: DataFrame, path=None) -> DataFrame:
             block.getField("mime").alias("mime"),
             (path if path is not None else F.lit(None).cast("string")).alias("path"),
             block.getField("size").alias("size"),
-            F.lit(False).alias("skipped"),
+            (skipped if skipped is not None else F.lit(False)).alias("skipped"),
             block.getField("width").alias("width"),
         ),
     )
@@ -164,6 +165,7 @@ def message_line():
                 m.getField("mime").alias("mime"),
                 explicit_null(m.getField("path")).alias("path"),
                 m.getField("size").alias("size"),
+                F.when(m.getField("skipped"), F.lit(True)).alias("skipped"),
                 m.getField("width").alias("width"),
             ),
         ).alias("media"),
@@ -174,9 +176,9 @@ def message_line():
     return canonical_json(doc, '"media":{"duration":', m.getField("duration"))
 
 
-def built_with_lines(rich: DataFrame) -> DataFrame:
+def built_with_lines(rich: DataFrame, path=None, skipped=None) -> DataFrame:
     """Built messages with ``rules``, ``bad`` and the canonical ``line`` (null for bad rows)."""
-    built = build(rich)
+    built = build(rich, path, skipped)
     bad = F.size("rules") > 0
     return built.withColumn("bad", bad).withColumn("line", F.when(~F.col("bad"), message_line()))
 
