@@ -15,6 +15,7 @@ from chatlake.operators import (
     analytics,
     archive,
     content,
+    conversations,
     dump_archive,
     dumps,
     media,
@@ -27,7 +28,7 @@ from chatlake.operators import (
     staging,
     threads,
 )
-from chatlake.plans import archive_jobs
+from chatlake.plans import archive_jobs, folder_jobs
 from chatlake.sources.tables import Tables
 from chatlake.streaming import deliveries
 
@@ -334,6 +335,16 @@ def approx_text_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_text_length_quantiles(_tables(spark, folder).rich_messages)
 
 
+def chat_conversations(spark: SparkSession, folder: str, gap_seconds: int = 6 * 3600) -> DataFrame:
+    """Conversations of each chat between its long silences."""
+    return conversations.chat_conversations(_tables(spark, folder).rich_messages, gap_seconds)
+
+
+def reply_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chat, who answers whom, how often and how fast."""
+    return conversations.reply_network(_tables(spark, folder).rich_messages)
+
+
 # ---- media planning ---------------------------------------------------------
 
 
@@ -447,6 +458,30 @@ def refresh_archive(spark: SparkSession, folder: str, root: str | None = None, *
     return result.appended.select("account_id", "chat_id", "file", "line_no", "line")
 
 
+def compact_archive(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One current version of every message, from archive and deliveries, published below ``root``."""
+    t = _tables(spark, folder)
+    root = root or session.run_dir(spark, "compact-archive")
+    return folder_jobs.compact_archive(spark, t.rich_messages, t.archive_lines, t.archive_manifests, root)
+
+
+def reconcile_senders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Archived lines whose unnamed sender the account's dumps name; the touched files are written below ``root``."""
+    t = _tables(spark, folder)
+    root = root or session.run_dir(spark, "reconcile-senders")
+    return folder_jobs.reconcile_senders(spark, t.archive_lines, t.archive_manifests, t.export_files, t.peer_entries, root)
+
+
+def export_media_archive(spark: SparkSession, folder: str, root: str | None = None, **options) -> DataFrame:
+    """Archive lines that name their media files, published below ``root``.
+
+    ``options`` are ``chats``, ``max_media_bytes`` and ``metadata_only``.
+    """
+    t = _tables(spark, folder)
+    root = root or session.run_dir(spark, "media-archive")
+    return folder_jobs.export_media_archive(spark, t.rich_messages, t.chat_entries, t.export_files, root, **options)
+
+
 # ---- whole archive jobs --------------------------------------------------------------
 
 
