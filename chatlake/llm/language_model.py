@@ -39,7 +39,8 @@ COLUMNS = ("before", "followed", "once", "twice", "more", "seen")
 ROWS = "shard int, size long, words binary, columns binary, totals array<long>"
 BUCKET_BITS = 12  # the part of a hash that its place in a file tells
 RARE = 0xFFFFF  # the number of all words that have none of their own
-CODED_TEXTS, CODED_CHARACTERS = 10_000, 4_000
+SORTED = 3  # the words of a run by which runs are sorted between the steps
+CODED_TEXTS, CODED_CHARACTERS = 20_000, 4_000
 MAPPED_FILES = 10_000  # Linux lets a process map some 65,000
 
 
@@ -70,19 +71,46 @@ class WordCodes:
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
         return np.where(self.hashes[at] == words, self.numbers[at], np.uint32(RARE))
 
-    def pack(self, words: np.ndarray, numbers: np.ndarray) -> bytes:
-        """The words as their numbers, byte by byte, and after them the hashes of the rare ones."""
-        coded = pack(np.stack([numbers >> shift & 255 for shift in (0, 8, 16)]).astype(np.uint8))
-        return len(coded).to_bytes(8, "little") + coded + pack(words[numbers == RARE])
-
-    def unpack(self, packed: bytes, length: int, size: int) -> np.ndarray:
-        """The (length, size) hashes again."""
+    def pack(self, numbers: np.ndarray, words: np.ndarray, place: np.ndarray) -> bytes:
+        """Runs sorted by their words' numbers: the steps between these byte by byte, and after them the hashes of the rare words.
+
+        ``place`` tells in which column of ``words`` each run stands.
+        """
+        steps = numbers.copy()
+        same = np.zeros(numbers.shape[1], dtype=bool)
+        same[1:] = True
+        for row, following in zip(numbers[:SORTED], steps):
+            following[1:] -= np.where(same[1:], row[:-1], 0)
+            same[1:] &= row[1:] == row[:-1]
+        row, column = np.nonzero(numbers == RARE)
+        coded = pack(np.stack([steps >> shift & 255 for shift in (0, 8, 16)]).astype(np.uint8))
+        return len(coded).to_bytes(8, "little") + coded + pack(words[row, place[column]])
+
+    def unpack(self, packed: bytes, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The (length, size) hashes and numbers again."""
         end = 8 + int.from_bytes(packed[:8], "little")
         low, middle, high = unpack(packed[8:end], np.uint8, 3 * length * size).reshape(3, length, size).astype(np.uint32)
         numbers = low | middle << 8 | high << 16
+        new = np.zeros(size, dtype=bool)
+        new[:1] = True
+        for row in numbers[:SORTED]:
+            # Within rows that are alike so far, the steps add up from the first one on.
+            sums = np.cumsum(row, dtype=np.int64)
+            starts = np.flatnonzero(new)
+            row[:] = sums - np.repeat(sums[starts] - row[starts], np.diff(np.append(starts, size)))
+            new[1:] |= row[1:] != row[:-1]
         words, rare = self.by_number[numbers], numbers == RARE
         words[rare] = unpack(packed[end:], np.uint64, int(rare.sum()))
-        return words
+        return words, numbers
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How the keys sort, where each different one begins then, and the number of each key among the different ones."""
+    sorting = np.argsort(keys)
+    at = firsts(keys[sorting])
+    number = np.empty(len(keys), np.int64)
+    number[sorting] = np.repeat(np.arange(len(at)), np.diff(np.append(at, len(keys))))
+    return sorting, at, number
 
 
 def kinds_of(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +118,8 @@ def kinds_of(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bits = 63 // columns.shape[1]
     small = (columns < 1 << bits).all(axis=1)
     joined = columns[small] @ (1 << bits * np.arange(columns.shape[1]))
-    _, first, which, times = np.unique(joined, return_index=True, return_inverse=True, return_counts=True)
+    sorting, at, which = distinct(joined)
+    first, times = sorting[at], np.diff(np.append(at, len(joined)))
     frequent = np.argsort(-times, kind="stable")[:255]
     number = np.full(len(times), 255, np.uint8)
     number[frequent] = np.arange(len(frequent))
@@ -139,14 +168,14 @@ def unpack(packed: bytes, dtype, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, size * np.dtype(dtype).itemsize, codec="zstd", asbytes=True), dtype=dtype)
 
 
-def with_marks(words: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+def with_marks(words: np.ndarray, counts: np.ndarray, order: int, marks: tuple = (START, END)) -> np.ndarray:
     """(order, tokens): in the last row each text's words and then its end, above each the words before it."""
     text = np.repeat(np.arange(len(counts)), counts + 1)
     place = np.arange(len(text)) + (text + 1) * (order - 1)
     is_end = np.zeros(len(text), dtype=bool)
     is_end[np.cumsum(counts + 1) - 1] = True
-    flat = np.full(len(text) + len(counts) * (order - 1), START)
-    flat[place[is_end]], flat[place[~is_end]] = END, words
+    flat = np.full(len(text) + len(counts) * (order - 1), marks[0])
+    flat[place[is_end]], flat[place[~is_end]] = marks[1], words
     return np.stack([flat[place - back] for back in range(order - 1, -1, -1)])
 
 
@@ -157,18 +186,25 @@ def firsts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def by_shard(keys: np.ndarray, words: np.ndarray, columns: np.ndarray, shards: int, codes: WordCodes, totals: np.ndarray) -> dict[str, pa.Array]:
+def by_shard(
+    keys: np.ndarray, words: np.ndarray, numbers: np.ndarray, columns: np.ndarray, shards: int, codes: WordCodes, totals: np.ndarray
+) -> dict[str, pa.Array]:
     """Packed rows of runs; the totals are in the first row only, for rows are summed."""
-    shard, numbers = shard_of(keys, shards), codes.number(words)
+    shard = shard_of(keys, shards)
     # Sorted by their words within a shard, equal neighbours pack well.
-    sorting = np.lexsort((*numbers[::-1], shard))
-    words, numbers, columns = words[:, sorting], numbers[:, sorting], columns[:, sorting]
+    joined = np.zeros(len(keys), np.uint64)
+    for row in numbers[:SORTED]:
+        joined = joined << np.uint64(20) | row
+    sorting = np.argsort(joined)
+    small = shard.astype(np.uint16) if shards < 1 << 16 else shard
+    sorting = sorting[np.argsort(small[sorting], kind="stable")]
+    numbers, columns = numbers[:, sorting], columns[:, sorting]
     found, starts = np.unique(shard[sorting], return_index=True)
     cuts = list(zip(starts, np.append(starts[1:], len(keys))))
     return {
         "shard": pa.array(found, pa.int32()),
         "size": pa.array([b - a for a, b in cuts], pa.int64()),
-        "words": pa.array([codes.pack(words[:, a:b], numbers[:, a:b]) for a, b in cuts], pa.binary()),
+        "words": pa.array([codes.pack(numbers[:, a:b], words, sorting[a:b]) for a, b in cuts], pa.binary()),
         "columns": pa.array([pack_counts(columns[:, a:b].T) for a, b in cuts], pa.binary()),
         "totals": pa.array([totals.tolist()] + [[0] * len(totals)] * (len(cuts) - 1), pa.list_(pa.int64())),
     }
@@ -183,17 +219,24 @@ def count_runs(order: int, shards: int, codes: WordCodes):
     """A function for ``mapInArrow`` from (text) to packed counts of runs by shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, numbered, size = [], [], 0
+        marks = tuple(codes.number(np.array([START, END])))
 
         def counted() -> pa.RecordBatch:
-            words = np.concatenate(held, axis=1)
-            held.clear()
-            keys, at, counts = np.unique(run_keys(words), return_index=True, return_counts=True)
-            return pa.RecordBatch.from_pydict(by_shard(keys, words[:, at], counts[None], shards, codes, no_totals(order)))
+            words, numbers = np.concatenate(held, axis=1), np.concatenate(numbered, axis=1)
+            held.clear(), numbered.clear()
+            keys = run_keys(words)
+            sorting = np.argsort(keys)
+            at = firsts(keys[sorting])
+            counts = np.diff(np.append(at, len(keys)))
+            one = sorting[at]
+            return pa.RecordBatch.from_pydict(by_shard(keys[one], words[:, one], numbers[:, one], counts[None], shards, codes, no_totals(order)))
 
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0)):
-                held.append(with_marks(*word_hashes(data, offsets, WHITE_SPACE), order))
+                hashes, counts = word_hashes(data, offsets, WHITE_SPACE)
+                held.append(with_marks(hashes, counts, order))
+                numbered.append(with_marks(codes.number(hashes), counts, order, marks))
                 size += held[-1].shape[1]
                 if size >= BLOCK_WORDS:
                     yield counted()
@@ -239,7 +282,7 @@ class RunFile:
     def of(keys: np.ndarray, columns: np.ndarray, length: int) -> RunFile:
         """From runs in any order and their counts, (runs, columns)."""
         bucket, rest = spread(keys, length)
-        sorting = np.lexsort((rest, bucket))
+        sorting = np.argsort(bucket.astype(np.uint64) << np.uint64(64 - BUCKET_BITS) | rest)
         columns = columns[sorting]
         kinds, kind = kinds_of(columns)
         others = np.flatnonzero(kind == 255)
@@ -252,7 +295,7 @@ class RunFile:
 
     @staticmethod
     def open(path: str, length: int) -> RunFile:
-        data = np.memmap(path, dtype=np.uint8, mode="r")
+        data = np.memmap(path, dtype=np.uint8, mode="r").view(np.ndarray)
         at = 24
         runs, others, width = (int(n) for n in data[:at].view(np.int64))
 
@@ -300,15 +343,15 @@ def merge_runs(folder: str, length: int, order: int, shards: int, codes: WordCod
 
     def run(table: pa.Table) -> pa.Table:
         sizes = table["size"].to_pylist()
-        words = np.concatenate([codes.unpack(w.as_py(), length, n) for w, n in zip(table["words"], sizes)], axis=1)
+        words, numbers = (np.concatenate(parts, axis=1) for parts in zip(*(codes.unpack(w.as_py(), length, n) for w, n in zip(table["words"], sizes))))
         width = 1 if length == order else len(COLUMNS)
         packed = np.concatenate([unpack_counts(c.as_py(), n, width) for c, n in zip(table["columns"], sizes)]).T
         keys = run_keys(words)
-        sorting = np.argsort(keys, kind="stable")
+        sorting = np.argsort(keys)
         keys = keys[sorting]
         at = firsts(keys)
         columns = np.stack([np.add.reduceat(c[sorting], at, dtype=np.int64) for c in packed])
-        keys, words = keys[at], words[:, sorting[at]]
+        keys, words, numbers = keys[at], words[:, sorting[at]], numbers[:, sorting[at]]
         del packed, sorting
 
         shard = int(table["shard"][0].as_py())
@@ -329,22 +372,21 @@ def merge_runs(folder: str, length: int, order: int, shards: int, codes: WordCod
             )
 
         # Each run is one more for what comes before its last word, and for what comes after its first.
-        shorter = np.concatenate([words[:-1], words[1:]], axis=1)
+        shorter, numbers = (np.concatenate([w[:-1], w[1:]], axis=1) for w in (words, numbers))
         keys = run_keys(shorter)
-        sorting = np.argsort(keys, kind="stable")
-        keys = keys[sorting]
-        at = firsts(keys)
-        nothing = np.zeros(len(counts), dtype=np.int64)
-        sides = {
-            "before": (nothing, counts > 0),
-            "followed": (counts, nothing),
-            "once": (counts == 1, nothing),
-            "twice": (counts == 2, nothing),
-            "more": (counts > 2, nothing),
-            "seen": (nothing, seen),
+        sorting, at, which = distinct(keys)
+        begins, ends = which[: len(counts)], which[len(counts) :]
+        total = lambda runs, values=None: np.bincount(runs, values, len(at)).astype(np.int64)
+        sums = {
+            "before": total(ends[counts > 0]),
+            "followed": total(begins, counts),
+            "once": total(begins[counts == 1]),
+            "twice": total(begins[counts == 2]),
+            "more": total(begins[counts > 2]),
+            "seen": total(ends, seen),
         }
-        added = np.stack([np.add.reduceat(np.concatenate(sides[c])[sorting], at, dtype=np.int64) for c in COLUMNS])
-        return pa.table(by_shard(keys[at], shorter[:, sorting[at]], added, shards, codes, totals))
+        one = sorting[at]
+        return pa.table(by_shard(keys[one], shorter[:, one], numbers[:, one], np.stack([sums[c] for c in COLUMNS]), shards, codes, totals))
 
     return run
 
@@ -390,7 +432,9 @@ class LanguageModel:
     def look_up(self, runs: np.ndarray) -> np.ndarray:
         """The values stored for (length, n) runs of words, 0 for unknown ones."""
         length = len(runs)
-        asked, back = np.unique(run_keys(runs), return_inverse=True)
+        keys = run_keys(runs)
+        sorting, at, back = distinct(keys)
+        asked = keys[sorting[at]]
         found = np.zeros((len(asked), stored_columns(length, self.order)), dtype=np.int64)
         shard = shard_of(asked, self.shards)
         numbers, starts = np.unique(shard, return_index=True)
