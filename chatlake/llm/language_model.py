@@ -37,10 +37,12 @@ BLOCK_WORDS = 1 << 20  # words whose runs a task counts before it passes them on
 # longest runs, and different words before a run in shorter ones.
 COLUMNS = ("before", "followed", "once", "twice", "more", "seen")
 ROWS = "shard int, size long, words binary, columns binary, totals array<long>"
-BUCKET_BITS = 12  # the part of a hash that its place in a file tells
+ZSTD = pa.Codec("zstd", compression_level=1)
+BUCKET_BITS = 14  # the part of a hash that its place in a file tells
 RARE = 0xFFFFF  # the number of all words that have none of their own
 SORTED = 3  # the words of a run by which runs are sorted between the steps
 CODED_TEXTS, CODED_CHARACTERS = 20_000, 4_000
+SCORED_BYTES = 1 << 22  # texts scored at once
 MAPPED_FILES = 10_000  # Linux lets a process map some 65,000
 
 
@@ -161,7 +163,7 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
+    return ZSTD.compress(np.ascontiguousarray(values).tobytes(), asbytes=True)
 
 
 def unpack(packed: bytes, dtype, size: int) -> np.ndarray:
@@ -262,6 +264,10 @@ def spread(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return bucket, (keys >> np.uint64(BUCKET_BITS)).astype(np.uint64 if length == 1 else np.uint32)
 
 
+def count_type(length: int) -> type:
+    return np.int64 if length == 1 else np.uint32
+
+
 @dataclass(frozen=True)
 class RunFile:
     """The runs of one shard and length as they lie in a file.
@@ -286,12 +292,12 @@ class RunFile:
         columns = columns[sorting]
         kinds, kind = kinds_of(columns)
         others = np.flatnonzero(kind == 255)
-        starts = np.searchsorted(bucket[sorting], np.arange((1 << BUCKET_BITS) + 1))
-        return RunFile(starts, kinds, others, columns[others], rest[sorting], kind)
+        starts = np.searchsorted(bucket[sorting], np.arange((1 << BUCKET_BITS) + 1)).astype(np.uint32)
+        return RunFile(starts, kinds, others.astype(np.uint32), columns[others].astype(count_type(length)), rest[sorting], kind)
 
     def save(self, path: str) -> None:
         sizes = np.array([len(self.rest), len(self.others), self.kinds.shape[1]], np.int64)
-        write(path, [sizes, self.starts, self.kinds, self.others, self.other_counts, self.rest, self.kind])
+        write(path, [sizes, self.kinds, self.other_counts, self.rest, self.starts, self.others, self.kind])
 
     @staticmethod
     def open(path: str, length: int) -> RunFile:
@@ -304,24 +310,20 @@ class RunFile:
             start, at = at, at + int(np.prod(shape)) * np.dtype(dtype).itemsize
             return data[start:at].view(dtype).reshape(shape)
 
-        return RunFile(
-            next_array(np.int64, (1 << BUCKET_BITS) + 1),
-            next_array(np.int64, 256, width),
-            next_array(np.int64, others),
-            next_array(np.int64, others, width),
-            next_array(np.uint64 if length == 1 else np.uint32, runs),
-            next_array(np.uint8, runs),
-        )
+        kinds = next_array(np.int64, 256, width)
+        other_counts = next_array(count_type(length), others, width)
+        rest = next_array(np.uint64 if length == 1 else np.uint32, runs)
+        starts, others = next_array(np.uint32, (1 << BUCKET_BITS) + 1), next_array(np.uint32, others)
+        return RunFile(starts, kinds, others, other_counts, rest, next_array(np.uint8, runs))
 
     def look_up(self, keys: np.ndarray, length: int) -> np.ndarray:
         """The counts of each run, 0 for unknown ones."""
         bucket, rest = spread(keys, length)
-        low, high = self.starts[bucket], self.starts[bucket + 1]
-        end = high.copy()
-        last = max(len(self.rest) - 1, 0)
+        low, high = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
+        end = high
         for _ in range(int((high - low).max(initial=0)).bit_length()):
             middle = low + high >> 1
-            below = (self.rest[np.minimum(middle, last)] < rest) & (low < high)
+            below = (self.rest.take(middle, mode="clip") < rest) & (low < high)
             low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
         found = np.flatnonzero(low < end)
         found = found[self.rest[low[found]] == rest[found]]
@@ -517,7 +519,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, *, text_column: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, data, offsets in text_blocks(batch.column(at)):
+            for start, data, offsets in text_blocks(batch.column(at), SCORED_BYTES):
                 hashes, counts = word_hashes(data, offsets, WHITE_SPACE)
                 chance, seen = model.score(with_marks(hashes, counts, model.order))
                 tokens = counts + 1
