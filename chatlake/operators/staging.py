@@ -78,8 +78,9 @@ def _unwrap_sender(sub: Column) -> tuple[Column, Column]:
         F.array(sub, _field(sub, "user_id"), _field(sub, "channel_id"), _field(sub, "chat_id")),
         lambda x: F.coalesce(
             _kind(x).rlike(r"^DECIMAL\([0-9]+,0\)$")
-            # Integers of more than 38 digits are read as floating-point numbers.
-            | ((_kind(x) == "DOUBLE") & (F.abs(F.try_variant_get(x, "$", "double")) >= 1e38)),
+            # Integers of more than 38 digits and those with an exponent are read as floating-point numbers.
+            | ((_kind(x) == "DOUBLE") & (F.abs(F.try_variant_get(x, "$", "double")) >= float(1 << 63)))
+            | ((_kind(x) == "STRING") & F.try_variant_get(x, "$", "string").rlike(r"^\s*[+-]?[0-9]{19,}\s*$") & json_integer(x).isNull()),
             F.lit(False),
         ),
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from chatlake.operators.staging import stage
+from chatlake.operators.staging import stage, stage_messages
 
 # Made-up raw messages, one per edge case.
 CASES = [
@@ -58,3 +58,11 @@ def test_case(staged, pos):
 def test_repeats_collapse(staged):
     assert staged[0]["copies"] == 2
     assert staged[1]["copies"] == 1
+
+
+def test_sender_ids_beyond_64_bits_are_flagged(spark):
+    # Made-up sender ids: too large as text, with an exponent and inside an object; then the largest one that fits, and no number at all.
+    ids = ['"9223372036854775808"', "1e30", '{"user_id": "-99999999999999999999"}', '"9223372036854775807"', '"abc"']
+    rows = [("f", 0, i, f'{{"id": 1, "date": 2, "from_id": {v}}}') for i, v in enumerate(ids)]
+    staged = stage_messages(spark.createDataFrame(rows, "source_file string, chat_pos int, msg_pos long, raw string"))
+    assert [(r.from_id, r.valid) for r in staged.orderBy("msg_pos").collect()] == [(None, False)] * 3 + [((1 << 63) - 1, True), (None, True)]
