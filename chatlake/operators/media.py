@@ -223,3 +223,19 @@ def media_sync_plan(
         "skipped",
         (F.col("path").isNotNull() & ~F.col("present")).alias("needed"),
     )
+
+
+def compare_stored(plans: DataFrame, files: DataFrame) -> DataFrame:
+    """Every planned or stored file of an account, and whether it is 'stored', of 'wrong_size', 'missing' or an 'orphan'.
+
+    ``files`` has one row per ``account_id, path`` with its ``length``.
+    """
+    planned = plans.filter(F.col("path").isNotNull()).select("account_id", "path", "size")
+    found = files.select("account_id", "path", F.col("length").alias("stored_length"))
+    status = (
+        F.when(F.col("size").isNull(), "orphan")
+        .when(F.col("stored_length").isNull(), "missing")
+        .when(F.col("size") == F.col("stored_length"), "stored")
+        .otherwise("wrong_size")
+    )
+    return planned.join(found, ["account_id", "path"], "full").withColumn("status", status)

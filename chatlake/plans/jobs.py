@@ -18,6 +18,7 @@ from chatlake.operators import (
     conversations,
     dump_archive,
     dumps,
+    histories,
     media,
     messages,
     ordering,
@@ -102,6 +103,12 @@ def attach_context(spark: SparkSession, folder: str) -> DataFrame:
     return dumps.attach_context(t.export_files, t.chat_entries, t.dump_messages)
 
 
+def contact_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each account knew a peer under one name and username."""
+    t = _tables(spark, folder)
+    return histories.contact_history(t.export_files, t.peer_entries)
+
+
 # ---- staging and senders ---------------------------------------------------
 
 
@@ -482,6 +489,11 @@ def export_media_archive(spark: SparkSession, folder: str, root: str | None = No
     return folder_jobs.export_media_archive(spark, t.rich_messages, t.chat_entries, t.export_files, root, **options)
 
 
+def group_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stay of a person in a chat, from joining to removal."""
+    return histories.group_membership(_tables(spark, folder).rich_messages)
+
+
 # ---- whole archive jobs --------------------------------------------------------------
 
 
