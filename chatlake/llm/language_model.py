@@ -31,7 +31,7 @@ from chatlake.session import run_dir
 
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)  # marks around a text
 SHARD_CHARACTERS = 1 << 23  # training text whose runs one task merges
-BLOCK_WORDS = 1 << 20  # words whose runs a task counts before it passes them on
+BLOCK_WORDS = 3 << 20  # words whose runs a task counts before it passes them on
 # Of each run shorter than the longest: different words before it, times followed, the different
 # words that follow it once, twice, and more often, and times seen.  "Times" are counts in the
 # longest runs, and different words before a run in shorter ones.
@@ -39,10 +39,12 @@ COLUMNS = ("before", "followed", "once", "twice", "more", "seen")
 ROWS = "shard int, size long, words binary, columns binary, totals array<long>"
 ZSTD = pa.Codec("zstd", compression_level=1)
 BUCKET_BITS = 14  # the part of a hash that its place in a file tells
-RARE = 0xFFFFF  # the number of all words that have none of their own
+NUMBER_BITS = 20
+RARE = (1 << NUMBER_BITS) - 1  # the number of all words that have none of their own
+PLACE_SHIFT = np.uint64(42)
 SORTED = 3  # the words of a run by which runs are sorted between the steps
 CODED_TEXTS, CODED_CHARACTERS = 20_000, 4_000
-SCORED_BYTES = 1 << 22  # texts scored at once
+SCORED_BYTES = 6 << 20  # texts scored at once
 MAPPED_FILES = 10_000  # Linux lets a process map some 65,000
 
 
@@ -67,10 +69,20 @@ class WordCodes:
         words[self.numbers] = self.hashes
         return words
 
+    @cached_property
+    def places(self) -> np.ndarray:
+        """For the first bits of a hash, where the most frequent word that begins with them is in ``hashes``."""
+        places = np.zeros(1 << 64 - int(PLACE_SHIFT), np.uint32)
+        rising = np.argsort(self.numbers)[::-1]  # the most frequent word is written last and stays
+        places[self.hashes[rising] >> PLACE_SHIFT] = rising
+        return places
+
     def number(self, words: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
             return np.full(words.shape, RARE, np.uint32)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        at = self.places[words >> PLACE_SHIFT]
+        missed = np.flatnonzero(self.hashes[at] != words)
+        at[missed] = np.minimum(np.searchsorted(self.hashes, words[missed]), len(self.hashes) - 1)
         return np.where(self.hashes[at] == words, self.numbers[at], np.uint32(RARE))
 
     def pack(self, numbers: np.ndarray, words: np.ndarray, place: np.ndarray) -> bytes:
@@ -188,20 +200,43 @@ def firsts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def join_numbers(numbers: np.ndarray) -> np.ndarray:
+    """The numbers of the first words of each run as one."""
+    joined = np.zeros(numbers.shape[1], np.uint64)
+    for row in numbers[:SORTED]:
+        joined = joined << np.uint64(NUMBER_BITS) | row
+    return joined
+
+
+def count_numbered(joined: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs among joined numbers, as (order, n) numbers, and how often each occurs."""
+    joined.sort()
+    at = firsts(joined)
+    counts = np.diff(np.append(at, len(joined)))
+    joined = joined[at]
+    shifts = range(NUMBER_BITS * (order - 1), -1, -NUMBER_BITS)
+    return np.stack([(joined >> np.uint64(shift)).astype(np.uint32) & RARE for shift in shifts]), counts
+
+
 def by_shard(
-    keys: np.ndarray, words: np.ndarray, numbers: np.ndarray, columns: np.ndarray, shards: int, codes: WordCodes, totals: np.ndarray
+    keys: np.ndarray, words: np.ndarray, numbers: np.ndarray, columns: np.ndarray, shards: int, codes: WordCodes, totals: np.ndarray,
+    ordered: bool = False,
 ) -> dict[str, pa.Array]:
-    """Packed rows of runs; the totals are in the first row only, for rows are summed."""
+    """Packed rows of runs; the totals are in the first row only, for rows are summed.
+
+    ``ordered`` says that most runs are sorted by their numbers already.
+    """
     shard = shard_of(keys, shards)
     # Sorted by their words within a shard, equal neighbours pack well.
-    joined = np.zeros(len(keys), np.uint64)
-    for row in numbers[:SORTED]:
-        joined = joined << np.uint64(20) | row
-    sorting = np.argsort(joined)
+    joined = join_numbers(numbers)
+    sorting = np.argsort(joined, kind="stable" if ordered else None)
+    del joined
     small = shard.astype(np.uint16) if shards < 1 << 16 else shard
     sorting = sorting[np.argsort(small[sorting], kind="stable")]
     numbers, columns = numbers[:, sorting], columns[:, sorting]
-    found, starts = np.unique(shard[sorting], return_index=True)
+    shard = shard[sorting]
+    starts = firsts(shard)
+    found = shard[starts]
     cuts = list(zip(starts, np.append(starts[1:], len(keys))))
     return {
         "shard": pa.array(found, pa.int32()),
@@ -218,28 +253,38 @@ def no_totals(order: int) -> np.ndarray:
 
 
 def count_runs(order: int, shards: int, codes: WordCodes):
-    """A function for ``mapInArrow`` from (text) to packed counts of runs by shard."""
+    """A function for ``mapInArrow`` from (text) to packed counts of runs by shard.
+
+    Runs whose words all have numbers are sorted and counted as one number each,
+    the others by their hashes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, numbered, size = [], [], 0
+        joined, rare, size = [], [], 0
         marks = tuple(codes.number(np.array([START, END])))
 
         def counted() -> pa.RecordBatch:
-            words, numbers = np.concatenate(held, axis=1), np.concatenate(numbered, axis=1)
-            held.clear(), numbered.clear()
-            keys = run_keys(words)
-            sorting = np.argsort(keys)
-            at = firsts(keys[sorting])
-            counts = np.diff(np.append(at, len(keys)))
+            numbers, counts = count_numbered(np.concatenate(joined), order)
+            words, others = (np.concatenate(parts, axis=1) for parts in zip(*rare))
+            joined.clear(), rare.clear()
+            sorting = np.argsort(run_keys(words))
+            at = firsts(run_keys(words[:, sorting]))
             one = sorting[at]
-            return pa.RecordBatch.from_pydict(by_shard(keys[one], words[:, one], numbers[:, one], counts[None], shards, codes, no_totals(order)))
+            counts = np.concatenate([counts, np.diff(np.append(at, len(sorting)))])
+            words = np.concatenate([codes.by_number[numbers], words[:, one]], axis=1)
+            numbers = np.concatenate([numbers, others[:, one]], axis=1)
+            return pa.RecordBatch.from_pydict(
+                by_shard(run_keys(words), words, numbers, counts[None], shards, codes, no_totals(order), ordered=True)
+            )
 
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0)):
                 hashes, counts = word_hashes(data, offsets, WHITE_SPACE)
-                held.append(with_marks(hashes, counts, order))
-                numbered.append(with_marks(codes.number(hashes), counts, order, marks))
-                size += held[-1].shape[1]
+                words, numbers = with_marks(hashes, counts, order), with_marks(codes.number(hashes), counts, order, marks)
+                numbered = (numbers != RARE).all(axis=0) if order <= SORTED else np.zeros(numbers.shape[1], dtype=bool)
+                joined.append(join_numbers(numbers[:, numbered]))
+                rare.append((words[:, ~numbered], numbers[:, ~numbered]))
+                size += len(numbered)
                 if size >= BLOCK_WORDS:
                     yield counted()
                     size = 0
@@ -439,8 +484,8 @@ class LanguageModel:
         asked = keys[sorting[at]]
         found = np.zeros((len(asked), stored_columns(length, self.order)), dtype=np.int64)
         shard = shard_of(asked, self.shards)
-        numbers, starts = np.unique(shard, return_index=True)
-        for s, a, b in zip(numbers, starts, np.append(starts[1:], len(asked))):
+        starts = firsts(shard)
+        for s, a, b in zip(shard[starts], starts, np.append(starts[1:], len(asked))):
             if held := self.mapped(f"runs-{length}-{s}", length):
                 found[a:b] = held.look_up(asked[a:b], length)
         return found[back]
