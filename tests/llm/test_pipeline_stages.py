@@ -52,3 +52,36 @@ def test_documents_that_share_four_fifths_are_near_copies(spark):
     rows = [(1, more("a", 0)), (2, more("a", 12)), (3, more("b", 0)), (4, more("b", 16))]
     docs = spark.createDataFrame([(*r, "en", "s", 1) for r in rows], COLUMNS)
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def test_repeated_passages_are_cut(spark):
+    # Made-up passages: the second one ends in the first byte of a character that the cut splits.
+    passage = "".join(chr(97 + i * i % 26) + str(i) for i in range(60))
+    rows = [(1, passage + "é"), (2, "own words " + passage + "è end"), (3, passage), (4, None), (5, ""), (6, "own words")]
+    docs = spark.createDataFrame([(*r, "en", "s", 1) for r in rows], COLUMNS)
+    kept = corpus_pipeline.without_repeats(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = {r.doc_id: (r.text, r.n_chars) for r in kept.collect()}
+    assert got[1] == (passage + "é", len(passage) + 1)
+    assert got[2] == ("own words  end", 14)
+    assert 3 not in got and got[6] == ("own words", 9)
+    assert set(got) == {1, 2, 4, 5, 6}
+
+
+def test_documents_with_benchmark_passages_go(spark, tmp_path):
+    # Made-up benchmark items and documents; the last one holds too small a share of an item.
+    item = " ".join(f"q{i}" for i in range(13))
+    spark.createDataFrame([("i1", item), ("i2", None), ("i3", "")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    long = " ".join(f"w{i}" for i in range(300))
+    rows = [(1, f"So: {item.upper()}!"), (2, item[:-4]), (3, None), (4, ""), (5, f"{long} {item}")]
+    docs = spark.createDataFrame([(*r, "en", "s", 1) for r in rows], COLUMNS)
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
+
+
+def test_texts_become_tokens(spark):
+    # Made-up rows.
+    docs = spark.createDataFrame([(1, "Some words.", "en", "s", 1), (1, "Some words.", "en", "s", 1), (2, "", "en", "s", 1)], COLUMNS)
+    kept = corpus_pipeline.as_tokens(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text, len(r.token_ids) > 0) for r in kept) == [(1, "Some words.", True), (1, "Some words.", True), (2, "", False)]
