@@ -175,3 +175,13 @@ def test_scores_follow_the_smoothing_formula(spark, texts, order, monkeypatch):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(t), sum(seen[w] > 0 for w in t), sum(seen.values()))
         assert r.score == pytest.approx(sum(math.log10(chance(run)) for run in runs(t)))
         assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (sum(seen.values()) + len(seen) + 1)) for w in t))
+
+
+def test_a_model_of_no_texts_scores_every_text(spark, tmp_path):
+    # Made-up rows.
+    rows = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    model = language_model.learn(rows.limit(0), folder=str(tmp_path))
+    got = {r.doc_id: r for r in language_model.score_texts(rows, model).collect()}
+    assert [(got[i].n_tokens, got[i].n_known, got[i].train_tokens, got[i].base_score) for i in (1, 2)] == [(3, 0, 0, 0.0), (1, 0, 0, 0.0)]
+    assert all(np.isfinite(r.score) for r in got.values())
+    assert language_model.score_texts(rows.limit(0), model).count() == 0
