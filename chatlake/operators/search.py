@@ -19,6 +19,10 @@ WORD = r"[\p{L}\p{M}\p{Nd}]+"
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
+# Shares of the work of one task: messages whose words it sorts, and index rows whose messages it scores.
+MESSAGES_AT_ONCE = 100_000
+ROWS_AT_ONCE = 500_000
+
 
 def words(text: Column) -> Column:
     """The words of a text in lower case: longest runs of letters, marks and decimal digits."""
@@ -30,17 +34,24 @@ def word_index(rich: DataFrame) -> DataFrame:
 
     They are dealt by ranges of account, word and message, so that the many rows of
     a common word lie in several files and a search skips the files of other words.
+    Words are counted inside their message, and the number of ranges follows that of
+    the messages, so no task holds more of a larger feed.
     """
-    counted = (
-        rich.select(*RICH_KEY, "account_id", "id", "message")
-        .dropDuplicates(RICH_KEY)
-        .select(*RICH_KEY, "account_id", "id", words(F.col("message")).alias("words"))
-        .select(*RICH_KEY, "account_id", "id", F.size("words").alias("n_words"), F.explode(F.concat("words", F.array(F.lit(None).cast("string")))).alias("word"))
-        .groupBy(*RICH_KEY, "account_id", "id", "n_words", "word")
-        .agg(F.count(F.lit(1)).alias("n_here"))
-    )
+    message = [*RICH_KEY, "account_id", "id"]
+    sorted_words = rich.select(*message, "message").dropDuplicates(RICH_KEY).select(*message, F.sort_array(words(F.col("message"))).alias("words"))
+    begins = lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1))
+    places = F.when(F.size("words") > 0, F.filter(F.sequence(F.lit(0), F.size("words") - 1), begins)).otherwise(F.array().cast("array<int>"))
+    first = sorted_words.select(*message, "words", F.size("words").alias("n_words"), places.alias("first"))
+    here = lambda at, k: F.coalesce(F.get("first", k + 1), F.col("n_words")) - at
+    counted = F.transform("first", lambda at, k: F.struct(F.get("words", at).alias("word"), here(at, k).cast("long").alias("n_here")))
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(1).cast("long").alias("n_here")))
     order = ["account_id", "word", *RICH_KEY]
-    return counted.repartitionByRange(*order).sortWithinPartitions(*order)
+    return (
+        first.select(*message, "n_words", F.explode(F.concat(counted, itself)).alias("w"))
+        .select(*message, "n_words", "w.word", "w.n_here")
+        .repartitionByRange(rich.count() // MESSAGES_AT_ONCE + 1, *order)
+        .sortWithinPartitions(*order)
+    )
 
 
 def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -60,9 +71,11 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     length = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("n_words") / F.col("mean_words")
     weight = F.col("rarity") * (SATURATION + 1) * F.col("n_here") / (F.col("n_here") + SATURATION * length)
     scored = (
-        terms.join(index, ["account_id", "word"])
+        wanted.join(terms, ["account_id", "word"])
+        .select("account_id", "query", *RICH_KEY, "id", weight.cast("decimal(28,18)").alias("weight"))
+        .repartition(index.count() // ROWS_AT_ONCE + 1, *RICH_KEY)
         .groupBy("account_id", "query", *RICH_KEY, "id")
-        .agg(F.round(F.sum(weight.cast("decimal(28,18)")), 6).cast("double").alias("score"))
+        .agg(F.round(F.sum("weight"), 6).cast("double").alias("score"))
     )
     best = Window.partitionBy("account_id", "query").orderBy(F.desc("score"), "chat_id", "source_file", "msg_pos")
     return (

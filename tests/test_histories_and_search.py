@@ -126,3 +126,13 @@ def test_a_stopped_export_is_finished_in_place(spark, feed, tmp_path):
             assert sum(r.kept for r in lines.values()) == data[: int(len(data) * cut)].count(b"\n")
     assert {r.kept for r in resumption.resume_export(spark, made, str(root / "0.5")).collect()} == {True}
     assert (root / "0.5/accounts/9/manifest.json").exists()
+
+
+def test_index_ranges_follow_the_number_of_messages(feed, monkeypatch):
+    monkeypatch.setattr(search, "MESSAGES_AT_ONCE", 2)
+    made = feed([{"message": text} for text in ("b a b", "", None, "a", "c C")])  # made up for the test
+    index = search.word_index(made)
+    assert index.rdd.getNumPartitions() == 3
+    assert sorted((r.msg_pos, r.n_words, r.word or "", r.n_here) for r in index.collect()) == [
+        (0, 3, "", 1), (0, 3, "a", 1), (0, 3, "b", 2), (1, 0, "", 1), (2, 0, "", 1), (3, 1, "", 1), (3, 1, "a", 1), (4, 2, "", 1), (4, 2, "c", 2),
+    ]
