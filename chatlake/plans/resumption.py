@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from chatlake.operators import messages
 from chatlake.operators.dump_archive import chat_file
-from chatlake.operators.ordering import RICH_KEY, number_in_order
+from chatlake.operators.ordering import RICH_KEY, running_totals
 from chatlake.plans import publish
 from chatlake.plans.folder_jobs import publish_manifests, stored
 from chatlake.sources.archive_folder import account_folder
@@ -109,15 +109,15 @@ def resume_export(spark: SparkSession, rich: DataFrame, root: str) -> DataFrame:
     in ``_tables/resumed-<run>/left_out``.  Resuming a finished export writes no line.
     """
     tables = f"{root}/_tables/resumed-{uuid.uuid4().hex[:12]}"
-    built = messages.built_with_lines(rich.dropDuplicates(RICH_KEY)).select("account_id", *RICH_KEY, "id", "bad", "rules", "line")
+    size = (F.octet_length("line") + 1).alias("size")
+    built = messages.built_with_lines(rich.dropDuplicates(RICH_KEY)).select("account_id", *RICH_KEY, "id", "date", "bad", "rules", "line", size)
     built = stored(built, f"{tables}/built")
-    stored(built.filter("bad").drop("bad", "line"), f"{tables}/left_out")
+    stored(built.filter("bad").drop("bad", "date", "line", "size"), f"{tables}/left_out")
     chat, order = ["account_id", "chat_id"], ["source_file", "msg_pos"]
-    sized = built.filter("not bad").withColumn("size", F.octet_length("line") + 1)
-    placed = number_in_order(sized, chat, order, out="start", copies="size", expand=False)
+    placed = running_totals(built.filter("not bad"), chat, order, {"start": "size", "line_no": None})
     file = chat_file(F.col("chat_id"))
-    numbered = number_in_order(placed, chat, order, out="line_no", expand=False).select(
-        *chat, "id", F.concat(account_folder(F.col("account_id")), F.lit("/"), file).alias("path"), file.alias("file"), "line_no", "start", "line"
+    numbered = placed.select(
+        *chat, "id", "date", F.concat(account_folder(F.col("account_id")), F.lit("/"), file).alias("path"), file.alias("file"), "line_no", "start", "line"
     )
     compared = numbered.mapInArrow(_compare(root), StructType([*numbered.schema.fields, StructField("kept", BooleanType())]))
     lines = stored(compared, f"{tables}/lines")

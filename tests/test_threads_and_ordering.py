@@ -91,3 +91,16 @@ def test_running_max_small_blocks(spark):
     window = Window.partitionBy("chat_id").orderBy("source_file", "msg_pos").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("before", F.max("date").over(window))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_running_totals_sum_several_columns_in_one_pass(spark):
+    from chatlake.operators.ordering import running_totals
+
+    rows = [(g, f, pos, pos % 3 + 1) for g in (1, 2) for f in ("a", "b") for pos in range(0, 40, 3)]
+    df = spark.createDataFrame(rows, "g int, f string, pos long, size int").repartition(5)
+    got = running_totals(df, ["g"], ["f", "pos"], {"start": "size", "n": None}, block_size=8)
+    want = []
+    for g in (1, 2):
+        mine = [r for r in rows if r[0] == g]
+        want += [(*r, sum(x[3] for x in mine[:n]), n) for n, r in enumerate(mine)]
+    assert sorted(map(tuple, got.collect())) == want
