@@ -42,3 +42,18 @@ def test_new_lines_follow_the_old_ones_in_the_published_files(spark, sf001, tmp_
     with pytest.raises(ValueError, match="not the"):
         jobs.refresh_archive(spark, sf001, root=str(tmp_path))
     assert published() == want
+
+
+def test_new_lines_are_shuffled_once_by_their_digest(spark, sf001):
+    """The grouping of equal lines and the search for archived ones share one shuffle."""
+    from chatlake.operators import refresh
+    from chatlake.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = refresh.fresh_lines(t.rich_messages, t.archive_lines, t.archive_manifests)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sum("Exchange hashpartitioning" in line and "digest" in line for line in plan.splitlines()) == 2
