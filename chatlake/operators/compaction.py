@@ -71,8 +71,10 @@ def reconcile_senders(archive_lines: DataFrame, archive_manifests: DataFrame, ex
     nameless = archive.read_archive_with_lines(archive_lines, archive_manifests).filter(
         F.col("from_id").isNotNull() & (F.col("from_name") == "Unknown")
     )
+    # Lines are few bytes but much work: without a new deal those of a frequent sender, or all, would meet in one task.
     return (
         nameless.select("account_id", "file", "line_no", F.col("from_id").alias("sender_id"), "line")
         .join(sender_names(export_files, peer_entries), ["account_id", "sender_id"])
+        .repartition("account_id", "file", "line_no")
         .select("account_id", "file", "line_no", "sender_id", "name", F.pandas_udf(renamed, "string")("line", "name", "username").alias("line"))
     )
