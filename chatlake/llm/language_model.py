@@ -9,6 +9,8 @@ reads.
 
 Most runs occur once and most words are frequent ones.  So a run takes five
 bytes in the files: four of its hash, and one that stands for all its counts.
+The longest runs, of which there are most, have a single count and take half a
+byte for it.
 Between the steps, words travel as short numbers, frequent ones as the smallest.
 """
 
@@ -127,19 +129,19 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return sorting, at, number
 
 
-def kinds_of(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 255 most frequent rows of counts, and the number of each row among them, 255 for all others."""
+def kinds_of(columns: np.ndarray, most: int = 255) -> tuple[np.ndarray, np.ndarray]:
+    """The ``most`` most frequent rows of counts, and the number of each row among them, ``most`` for all others."""
     bits = 63 // columns.shape[1]
     small = (columns < 1 << bits).all(axis=1)
     joined = columns[small] @ (1 << bits * np.arange(columns.shape[1]))
     sorting, at, which = distinct(joined)
     first, times = sorting[at], np.diff(np.append(at, len(joined)))
-    frequent = np.argsort(-times, kind="stable")[:255]
-    number = np.full(len(times), 255, np.uint8)
+    frequent = np.argsort(-times, kind="stable")[:most]
+    number = np.full(len(times), most, np.uint8)
     number[frequent] = np.arange(len(frequent))
-    kind = np.full(len(columns), 255, np.uint8)
+    kind = np.full(len(columns), most, np.uint8)
     kind[small] = number[which]
-    kinds = np.zeros((256, columns.shape[1]), np.int64)
+    kinds = np.zeros((most + 1, columns.shape[1]), np.int64)
     kinds[: len(frequent)] = columns[small][first[frequent]]
     return kinds, kind
 
@@ -313,13 +315,19 @@ def count_type(length: int) -> type:
     return np.int64 if length == 1 else np.uint32
 
 
+def most_kinds(width: int) -> int:
+    """How many different rows of ``width`` counts have a number in a file."""
+    return 15 if width == 1 else 255
+
+
 @dataclass(frozen=True)
 class RunFile:
     """The runs of one shard and length as they lie in a file.
 
-    Most runs share their counts with many others: ``kinds`` lists the 255 most
-    frequent ones, and ``kind`` the number of each run's.  Runs of number 255 are
-    in ``others``, with their counts in ``other_counts``.
+    Most runs share their counts with many others: ``kinds`` lists the most
+    frequent ones, 255 or for single counts 15, and ``kind`` the number of each
+    run's, those of single counts two to a byte.  Runs of the number after these
+    are in ``others``, with their counts in ``other_counts``.
     """
 
     starts: np.ndarray  # of the buckets
@@ -335,8 +343,12 @@ class RunFile:
         bucket, rest = spread(keys, length)
         sorting = np.argsort(bucket.astype(np.uint64) << np.uint64(64 - BUCKET_BITS) | rest)
         columns = columns[sorting]
-        kinds, kind = kinds_of(columns)
-        others = np.flatnonzero(kind == 255)
+        most = most_kinds(columns.shape[1])
+        kinds, kind = kinds_of(columns, most)
+        others = np.flatnonzero(kind == most)
+        if most < 16:
+            kind = np.append(kind, np.zeros(len(kind) % 2, np.uint8))
+            kind = kind[::2] | kind[1::2] << 4
         starts = np.searchsorted(bucket[sorting], np.arange((1 << BUCKET_BITS) + 1)).astype(np.uint32)
         return RunFile(starts, kinds, others.astype(np.uint32), columns[others].astype(count_type(length)), rest[sorting], kind)
 
@@ -355,11 +367,11 @@ class RunFile:
             start, at = at, at + int(np.prod(shape)) * np.dtype(dtype).itemsize
             return data[start:at].view(dtype).reshape(shape)
 
-        kinds = next_array(np.int64, 256, width)
+        kinds = next_array(np.int64, most_kinds(width) + 1, width)
         other_counts = next_array(count_type(length), others, width)
         rest = next_array(np.uint64 if length == 1 else np.uint32, runs)
         starts, others = next_array(np.uint32, (1 << BUCKET_BITS) + 1), next_array(np.uint32, others)
-        return RunFile(starts, kinds, others, other_counts, rest, next_array(np.uint8, runs))
+        return RunFile(starts, kinds, others, other_counts, rest, next_array(np.uint8, runs if most_kinds(width) > 15 else runs + 1 >> 1))
 
     def look_up(self, keys: np.ndarray, length: int) -> np.ndarray:
         """The counts of each run, 0 for unknown ones."""
@@ -373,9 +385,10 @@ class RunFile:
         found = np.flatnonzero(low < end)
         found = found[self.rest[low[found]] == rest[found]]
         counts = np.zeros((len(keys), self.kinds.shape[1]), np.int64)
-        kind = self.kind[low[found]]
+        most = len(self.kinds) - 1
+        kind = self.kind[low[found]] if most > 15 else self.kind[low[found] >> 1] >> (low[found] & 1) * 4 & 15
         counts[found] = self.kinds[kind]
-        other = found[kind == 255]
+        other = found[kind == most]
         counts[other] = self.other_counts[np.searchsorted(self.others, low[other])]
         return counts
 

@@ -177,6 +177,19 @@ def test_scores_follow_the_smoothing_formula(spark, texts, order, monkeypatch):
         assert r.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (sum(seen.values()) + len(seen) + 1)) for w in t))
 
 
+def test_longest_runs_take_half_a_byte_for_their_counts(tmp_path):
+    """Frequent counts share a byte with a neighbour's; rare ones are kept beside them."""
+    keys = np.unique(np.random.default_rng(3).integers(0, 1 << 63, 200_001).astype(np.uint64))
+    counts = np.ones((len(keys), 1), np.int64)
+    counts[::100, 0] = np.arange(len(counts[::100])) % 40 + 1
+    path = tmp_path / "runs"
+    language_model.RunFile.of(keys, counts, 3).save(str(path))
+    assert path.stat().st_size - 4 * (1 << language_model.BUCKET_BITS) < 4.6 * len(keys)
+    asked = np.concatenate([keys[::-1], keys[:1] + np.uint64(1)])
+    found = language_model.RunFile.open(str(path), 3).look_up(asked, 3)
+    assert found.tolist() == [*counts[::-1].tolist(), [0]]
+
+
 def test_a_model_of_no_texts_scores_every_text(spark, tmp_path):
     # Made-up rows.
     rows = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
