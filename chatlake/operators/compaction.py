@@ -15,27 +15,31 @@ MESSAGE = ["account_id", "chat_id", "id"]
 
 
 def compact_archive(rich: DataFrame, archive_lines: DataFrame, archive_manifests: DataFrame) -> DataFrame:
+    """The ``current_versions`` without their dates."""
+    return current_versions(rich, archive_lines, archive_manifests).drop("date")
+
+
+def current_versions(rich: DataFrame, archive_lines: DataFrame, archive_manifests: DataFrame) -> DataFrame:
     """The current version of each message: the one edited last, a delivered one before an archived one, then the latest.
 
-    ``versions`` counts a message's different lines.  Versions are first
-    collapsed by the digest of their line, so a message delivered over and over
-    costs each task one row.
+    ``versions`` counts a message's different lines.  Equal lines are collapsed
+    first, so a message delivered over and over costs each task one row.
     """
     rejected = archive.rejected_accounts(archive_manifests).select("account_id")
     archived = archive.read_archive_with_lines(archive_lines, archive_manifests).select(
-        *MESSAGE, "line", F.struct("edit_date", F.lit(False).alias("delivered"), F.col("file").alias("path"), F.col("line_no").alias("pos")).alias("rank")
+        *MESSAGE, "line", F.struct("edit_date", F.lit(False).alias("delivered"), F.col("file").alias("path"), F.col("line_no").alias("pos"), "date").alias("rank")
     )
     delivered = refresh.good_lines(rich).join(rejected, "account_id", "left_anti").select(
-        *MESSAGE, "line", F.struct("edit_date", F.lit(True).alias("delivered"), F.col("source_file").alias("path"), F.col("msg_pos").alias("pos")).alias("rank")
-    )
-    versions = archived.union(delivered).groupBy(*MESSAGE, refresh.digest(F.col("line")).alias("digest")).agg(
-        F.max("rank").alias("rank"), F.first("line").alias("line")
+        *MESSAGE, "line", F.struct("edit_date", F.lit(True).alias("delivered"), F.col("source_file").alias("path"), F.col("msg_pos").alias("pos"), "date").alias("rank")
     )
-    current = versions.groupBy(*MESSAGE).agg(
+    # Spark sorts by the first key before all others, and ids differ most.
+    message = MESSAGE[::-1]
+    versions = archived.union(delivered).groupBy(*message, "line").agg(F.max("rank").alias("rank"))
+    current = versions.groupBy(*message).agg(
         F.max("rank").alias("rank"), F.max_by("line", "rank").alias("line"), F.count(F.lit(1)).alias("versions")
     )
     origin = F.when(F.col("rank.delivered"), F.lit("delivery")).otherwise(F.lit("archive"))
-    return current.select(*MESSAGE, origin.alias("origin"), "versions", "line")
+    return current.select(*MESSAGE, origin.alias("origin"), "versions", "line", "rank.date")
 
 
 def sender_names(export_files: DataFrame, peer_entries: DataFrame) -> DataFrame:
